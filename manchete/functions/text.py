@@ -8,6 +8,7 @@ from functools import reduce
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A token is a maximal run of Unicode letters or digits; combining marks,
 # punctuation and spaces split tokens.
@@ -43,7 +44,7 @@ def document_text(*cols: str | Column) -> Column:
     return F.concat_ws(" ", *cols)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from manchete.functions.text import contains_keyword, lowercase, tokens
 from manchete.schemas import DEFAULT_TERM_RULES
@@ -99,7 +100,7 @@ def classify_first_match(
     rule_list = [(r.rule_order, r.keyword, r.label) for r in rules.table.toLocalIterator()]
     shared = spark.sparkContext.broadcast(rule_list)
 
-    @F.pandas_udf("string")
+    @F.pandas_udf(StringType())
     def _label(titles: pd.Series) -> pd.Series:
         labeler = _ahocorasick_labeler(shared.value)
         return titles.str.lower().map(labeler)
