@@ -66,3 +66,70 @@ def digest_text(silver: DataFrame, n: int = DEFAULT_DIGEST_SIZE, escape: bool =
     """Exactly one row ``text``: the digest of the newest ``n`` dated rows."""
     items = digest_items(latest_n(silver, n), escape)
     return items.agg(concat_items().alias("text"))
+
+
+def _ranked(rows: DataFrame, group: list[str], n: int) -> DataFrame:
+    """Top ``n`` per ``group`` newest first; Catalyst adds a partial WindowGroupLimit."""
+    w = Window.partitionBy(*group).orderBy(*newest_first())
+    return rows.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= n)
+
+
+def render_per_group(items: DataFrame, group: str) -> DataFrame:
+    """One digest text per ``group`` value from ranked rows holding ``item`` and ``pos``.
+
+    Each group holds at most the digest size of items, so collecting them is
+    bounded.
+    """
+    return items.groupBy(group).agg(concat_items().alias("text"))
+
+
+def personalized(silver: DataFrame, recipients: DataFrame, n: int = DEFAULT_DIGEST_SIZE) -> DataFrame:
+    """Per recipient ``(chat_id, keywords)``: the digest of its newest ``n`` matching dated rows.
+
+    The newest ``n`` articles matching any of a recipient's keywords are among
+    the union of the newest ``n`` per keyword, so the work is: match titles
+    against the distinct keywords, keep the top ``n`` per keyword (partial
+    limit before the shuffle, so a keyword matching a third of silver sends
+    ``n`` rows per task), join those few rows to the recipients' keywords and
+    keep the top ``n`` per chat.  Recipients without keywords get the global
+    newest ``n``.  A recipient matching nothing gets the header alone.
+    """
+    from manchete.operators.recipients import keyword_matches
+
+    dated = silver.where(F.col("data_publicacao").isNotNull()).select("id", "titulo", "url", "data_publicacao")
+    follows = recipients.select("chat_id", F.explode("keywords").alias("keyword"))
+    distinct_kw = follows.select("keyword").distinct()
+    per_keyword = _ranked(
+        keyword_matches(dated, distinct_kw, keep=("id", "data_publicacao")), ["keyword"], n
+    ).drop("pos")
+    by_keyword = follows.join(per_keyword, "keyword").select("chat_id", "id", "data_publicacao").distinct()
+
+    everyone = latest_n(dated, n).select(F.lit(1).alias("__all"), "id", "data_publicacao")
+    no_kw = recipients.where(F.size("keywords") == 0).select("chat_id", F.lit(1).alias("__all"))
+    by_default = no_kw.join(F.broadcast(everyone), "__all").drop("__all")
+
+    chosen = _ranked(by_keyword.unionByName(by_default), ["chat_id"], n)
+    items = digest_items(
+        chosen.join(dated.select("id", "titulo", "url"), "id").select(
+            "chat_id", "pos", "titulo", "url", "data_publicacao"
+        )
+    )
+    texts = render_per_group(items, "chat_id")
+    header_only = F.lit(DIGEST_HEADER)
+    return recipients.select("chat_id").join(texts, "chat_id", "left").select(
+        "chat_id", F.coalesce(F.col("text"), header_only).alias("text")
+    )
+
+
+def address(digest: DataFrame, recipients: DataFrame, parse_mode: str) -> DataFrame:
+    """Outbox rows ``(chat_id, text, parse_mode)``: the one-row digest for every recipient.
+
+    The digest side is exactly one row, so it is broadcast and joined on a
+    constant key: a hash join with no shuffle of the recipients.
+    """
+    one = digest.select(F.lit(1).alias("__k"), "text")
+    return (
+        recipients.select("chat_id", F.lit(1).alias("__k"))
+        .join(F.broadcast(one), "__k")
+        .select("chat_id", "text", F.lit(parse_mode).alias("parse_mode"))
+    )
