@@ -18,15 +18,16 @@ from manchete.schemas import ARTICLE_COLUMNS, ARTICLE_KEY
 
 
 def row_number_by_key(
-    rows: DataFrame, keys: Sequence[str] = tuple(ARTICLE_KEY), order: str = "id"
+    rows: DataFrame, keys: Sequence[str] = tuple(ARTICLE_KEY), order: str | Sequence[str] = "id"
 ) -> DataFrame:
     """Number the copies of each key by ascending ``order``; NULL keys group together."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    cols = [order] if isinstance(order, str) else list(order)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in cols])
     return rows.withColumn("rn", F.row_number().over(w))
 
 
 def dedup_keep_first(
-    rows: DataFrame, keys: Sequence[str] = tuple(ARTICLE_KEY), order: str = "id"
+    rows: DataFrame, keys: Sequence[str] = tuple(ARTICLE_KEY), order: str | Sequence[str] = "id"
 ) -> DataFrame:
     """The whole earliest row per key; exact, case-sensitive match, NULL equal to NULL."""
     return row_number_by_key(rows, keys, order).where(F.col("rn") == 1).drop("rn")
