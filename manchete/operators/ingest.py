@@ -59,9 +59,14 @@ def _has(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, key), F.lit(False))
 
 
-def article_fields(el: Column) -> dict[str, Column]:
-    """Named expressions over one element: presence flags and string values."""
-    m = as_object(el)
+def article_fields(el: Column, obj: Column | None = None) -> dict[str, Column]:
+    """Named expressions over one element: presence flags and string values.
+
+    ``obj`` is the element already read as an object (``as_object(el)``); a
+    caller that needs many fields passes it in as a column so the element is
+    converted once per row rather than once per field.
+    """
+    m = as_object(el) if obj is None else obj
     src = as_object(m["source"])
     pub = _str(m["publishedAt"])
     return {
@@ -88,7 +93,7 @@ def parse_published_at(text: Column) -> Column:
     return F.when(text.rlike(PUBLISHED_AT_PATTERN), local.try_cast("timestamp_ntz"))
 
 
-def reject_reason(el: Column) -> Column:
+def reject_reason(el: Column, obj: Column | None = None) -> Column:
     """Why an element cannot enter bronze, or NULL when it is accepted.
 
     The first absent required key wins; a null or non-object element counts as
@@ -96,7 +101,7 @@ def reject_reason(el: Column) -> Column:
     ``name`` key; then a non-null publishedAt that does not parse.  Null values
     are accepted.
     """
-    f = article_fields(el)
+    f = article_fields(el, obj)
     reason = F.when(~f["is_object"], F.lit("missing:title"))
     for key in REQUIRED_KEYS:
         reason = reason.when(~f[f"has_{key}"], F.lit(f"missing:{key}"))
@@ -108,15 +113,20 @@ def reject_reason(el: Column) -> Column:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``usable``, ``api_status``, ``articles`` and ``n_articles`` to landed responses."""
-    doc = parse_body(F.col("body"))
-    return (
-        responses.withColumn("__doc", doc)
-        .withColumn("articles", articles_of(F.col("__doc")))
-        .withColumn("api_status", api_status(F.col("__doc")))
-        .drop("__doc")
-        .withColumn("usable", F.col("articles").isNotNull())
-        .withColumn("n_articles", F.size("articles").cast("int"))
-        .withColumn("n_articles", F.when(F.col("usable"), F.col("n_articles")))
+    keep = [F.col(c) for c in responses.columns]
+    doc = responses.select(*keep, parse_body(F.col("body")).alias("__doc"))
+    lists = doc.select(
+        *keep,
+        articles_of(F.col("__doc")).alias("articles"),
+        api_status(F.col("__doc")).alias("api_status"),
+    )
+    usable = F.col("articles").isNotNull()
+    return lists.select(
+        *keep,
+        "articles",
+        "api_status",
+        usable.alias("usable"),
+        F.when(usable, F.size("articles").cast("int")).alias("n_articles"),
     )
 
 
@@ -186,8 +196,8 @@ def validate(responses: DataFrame, id_base: int | Column = 0) -> DataFrame:
     offsets = response_offsets(parsed)
     rows = parsed.where(F.col("usable")).select(
         "response_id", "run_id", "fetched_at", F.posexplode("articles").alias("pos", "el")
-    )
-    f = article_fields(F.col("el"))
+    ).withColumn("obj", as_object(F.col("el")))
+    f = article_fields(F.col("el"), F.col("obj"))
     content = F.when(f["has_content"], f["content"]).otherwise(F.lit(DEFAULT_CONTENT))
     return rows.join(offsets, "response_id").select(
         (F.lit(id_base) + F.col("offset") + F.col("pos") + 1).cast("long").alias("id"),
@@ -195,7 +205,7 @@ def validate(responses: DataFrame, id_base: int | Column = 0) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         "run_id",
         "fetched_at",
-        reject_reason(F.col("el")).alias("reason"),
+        reject_reason(F.col("el"), F.col("obj")).alias("reason"),
         F.col("el").cast("string").alias("raw"),
         f["title"].alias("titulo"),
         f["description"].alias("descricao"),

@@ -40,7 +40,7 @@ def digest_outbox(spark: SparkSession, folder: str) -> DataFrame:
     text = digest.digest_text(silver_from_bronze(b))
     active = recipients.active_recipients(_recipients(spark, folder))
     out = digest.address(text, active, PARSE_MODE).withColumn("run_id", F.lit(run_id))
-    store = LayerStore(spark, new_work_dir(spark, "outbox")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "outbox"))
     store.write_runs(out, "outbox")
     return store.read("outbox").where(F.col("run_id") == run_id).select("chat_id", "text", "parse_mode")
 
@@ -54,7 +54,7 @@ def personalized_digests(spark: SparkSession, folder: str) -> DataFrame:
     active = recipients.active_recipients(_recipients(spark, folder))
     texts = digest.personalized(silver(spark, folder), active)
     out = texts.select("chat_id", "text", F.lit(PARSE_MODE).alias("parse_mode"), F.lit(run_id).alias("run_id"))
-    store = LayerStore(spark, new_work_dir(spark, "outbox")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "outbox"))
     store.write_runs(out, "outbox")
     return store.read("outbox").where(F.col("run_id") == run_id).select("chat_id", "text")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +27,22 @@ def explode_feed_articles(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every landed article, write bronze and rejects one partition per run, read bronze back."""
     resp = responses(spark, folder)
-    validated = ingest.validate(resp)
-    store = LayerStore(spark, new_work_dir(spark, "ingest")).ensure_tables()
-    store.write_runs(ingest.bronze_rows(validated), "bronze")
-    store.write_runs(ingest.rejects(resp, validated), "rejects")
+    # Both tables come from one parse: the validated rows are kept (spilling
+    # to disk when large) for the two writes, then released.
+    validated = ingest.validate(resp).persist(StorageLevel.MEMORY_AND_DISK)
+    store = LayerStore(spark, new_work_dir(spark, "ingest"))
+    try:
+        store.write_runs(ingest.bronze_rows(validated), "bronze")
+        store.write_runs(ingest.rejects(resp, validated), "rejects")
+    finally:
+        validated.unpersist()
     return store.read("bronze")
 
 
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejects table (bad responses and rejected articles) and read it back."""
     resp = responses(spark, folder)
-    store = LayerStore(spark, new_work_dir(spark, "rejects")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "rejects"))
     store.write_runs(ingest.rejects(resp, ingest.validate(resp)), "rejects")
     return store.read("rejects").select("response_id", "pos", "reason", "raw")
 

@@ -28,7 +28,7 @@ def refine_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver for the latest bronze run, audit its key, return it."""
     b = bronze(spark, folder)
     run_id = b.agg(F.max("run_id")).first()[0]
-    store = LayerStore(spark, new_work_dir(spark, "silver")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "silver"))
     store.write_runs(dedup.silver_from_bronze(b).withColumn("run_id", F.lit(run_id)), "silver")
     stored = store.read("silver")
     if dedup.unique_key_violations(stored).limit(1).count():
@@ -41,7 +41,7 @@ def gold_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     b = bronze(spark, folder)
     run_id = b.agg(F.max("run_id")).first()[0]
     counts = gold.count_by_source(dedup.silver_from_bronze(b))
-    store = LayerStore(spark, new_work_dir(spark, "gold")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "gold"))
     store.write_runs(counts.withColumn("run_id", F.lit(run_id)), "gold_sources")
     snapshot = store.read("gold_sources").where(F.col("run_id") == run_id)
     return gold.rank_sources(snapshot.select("fonte", "qtd")).select(
@@ -54,7 +54,7 @@ def gold_counts_by_term(spark: SparkSession, folder: str) -> DataFrame:
     b = bronze(spark, folder)
     run_id = b.agg(F.max("run_id")).first()[0]
     counts = gold.count_by_term(dedup.silver_from_bronze(b), term_rules(spark, folder))
-    store = LayerStore(spark, new_work_dir(spark, "gold")).ensure_tables()
+    store = LayerStore(spark, new_work_dir(spark, "gold"))
     store.write_runs(counts.withColumn("run_id", F.lit(run_id)), "gold_terms")
     return store.read("gold_terms").where(F.col("run_id") == run_id).select("termo", "qtd")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -63,25 +64,19 @@ class LayerStore:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def ensure_tables(self) -> "LayerStore":
-        """Create every table folder that does not exist yet; existing rows are kept."""
-        for name, schema in TABLES.items():
-            if not self._exists(name):
-                self.spark.createDataFrame([], schema).write.mode("append").partitionBy("run_id").parquet(
-                    self.path(name)
-                )
-        return self
-
-    def _exists(self, table: str) -> bool:
+    def exists(self, table: str) -> bool:
+        """True once ``table`` has been written (its folder holds a Parquet dataset)."""
         try:
-            self.spark.read.schema(TABLES[table]).parquet(self.path(table)).limit(0).collect()
+            self.spark.read.schema(TABLES[table]).parquet(self.path(table))
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared schema (``run_id`` last)."""
+        """The table with its declared schema (``run_id`` last); empty before its first write."""
         schema = TABLES[table]
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
 
     def write_runs(self, df: DataFrame, table: str) -> None:
