@@ -1,0 +1,136 @@
+"""Layer tables written by micro-batches, one partition per batch.
+
+A streaming job writes every table partitioned by ``batch_id``, the
+micro-batch number that Structured Streaming hands to ``foreachBatch``.  After
+a failure the engine re-runs the same batch number over the same input, and
+the batch rewrites exactly its own partitions (dynamic partition overwrite), so
+a replay leaves every other batch untouched and repeats nothing.  State a batch
+needs from the past (the id counter, silver keys, the last gold snapshot, the
+last digest) is read only from batches with a smaller number, which makes a
+replayed batch compute what it computed the first time.
+
+``batch_log`` gets one row per batch, written last: a batch is complete, and
+its snapshots visible to readers, once its log row exists.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+from manchete import schemas
+
+BATCH_LOG = StructType(
+    [
+        StructField("last_seq", LongType()),
+        StructField("new_silver", LongType()),
+        StructField("gold_batch", LongType()),
+        StructField("digest_batch", LongType()),
+        StructField("completed_at", TimestampType()),
+    ]
+)
+
+TABLES: dict[str, StructType] = {
+    "bronze": schemas.BRONZE,
+    "rejects": schemas.REJECTS,
+    "silver": StructType(schemas.ARTICLE_FIELDS + [StructField("run_id", LongType())]),
+    "gold_sources": StructType([StructField("fonte", StringType()), StructField("qtd", LongType())]),
+    "gold_terms": StructType([StructField("termo", StringType()), StructField("qtd", LongType())]),
+    "digest_rows": StructType(schemas.ARTICLE_FIELDS + [StructField("pos", LongType())]),
+    "digests": StructType([StructField("text", StringType())]),
+    "outbox": StructType(
+        [StructField("chat_id", StringType()), StructField("text", StringType()), StructField("parse_mode", StringType())]
+    ),
+    "batch_log": BATCH_LOG,
+}
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("batch_id", LongType())])
+
+
+@dataclass
+class BatchStore:
+    """The batch-partitioned layer tables of one streaming deployment, under ``root``."""
+
+    spark: SparkSession
+    root: str
+
+    def path(self, table: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}"
+
+    def exists(self, table: str) -> bool:
+        try:
+            self.spark.read.schema(_with_batch(TABLES[table])).parquet(self.path(table))
+            return True
+        except AnalysisException:
+            return False
+
+    def read(self, table: str, before: int | None = None, at: int | None = None) -> DataFrame:
+        """Rows of all batches, of batches ``< before``, or of batch ``at``; ``batch_id`` last.
+
+        Filters on ``batch_id`` prune partitions, so reading one batch lists
+        and opens only that batch's files.
+        """
+        schema = _with_batch(TABLES[table])
+        if not self.exists(table):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        if before is not None:
+            df = df.where(F.col("batch_id") < F.lit(before))
+        if at is not None:
+            df = df.where(F.col("batch_id") == F.lit(at))
+        return df
+
+    def write(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Replace the partition of ``batch_id`` in ``table`` with ``df``."""
+        schema = TABLES[table]
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.lit(batch_id).cast("long").alias("batch_id"))
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.path(table))
+        )
+
+    def holds_batches(self) -> bool:
+        """True when any table already holds a row."""
+        return any(len(self.read(t).limit(1).collect()) > 0 for t in TABLES)
+
+    def previous(self, batch_id: int) -> dict[str, int | None]:
+        """Id counter and the latest gold and digest batches over complete batches ``< batch_id``.
+
+        The log has one row per batch, so this aggregate is as small as the
+        number of batches and arrives as one row.
+        """
+        row = self.read("batch_log", before=batch_id).agg(
+            F.max("last_seq").alias("last_seq"),
+            F.max("gold_batch").alias("gold_batch"),
+            F.max("digest_batch").alias("digest_batch"),
+        ).first()
+        return {
+            "last_seq": row["last_seq"] or 0,
+            "gold_batch": row["gold_batch"],
+            "digest_batch": row["digest_batch"],
+        }
+
+    def log(self, batch_id: int, last_seq: int, new_silver: int, gold_batch: int | None, digest_batch: int | None) -> None:
+        row = self.spark.createDataFrame(
+            [(last_seq, new_silver, gold_batch, digest_batch)],
+            "last_seq bigint, new_silver bigint, gold_batch bigint, digest_batch bigint",
+        ).withColumn("completed_at", F.current_timestamp())
+        self.write(row, "batch_log", batch_id)
+
+    def complete_batches(self) -> DataFrame:
+        return self.read("batch_log").select("batch_id")
+
+    def latest(self, table: str, pointer: str) -> DataFrame:
+        """The snapshot in ``table`` that the newest complete batch points to (``gold_batch`` / ``digest_batch``)."""
+        row = self.read("batch_log").agg(F.max(pointer).alias("b")).first()
+        if row["b"] is None:
+            return self.spark.createDataFrame([], _with_batch(TABLES[table])).drop("batch_id")
+        return self.read(table, at=row["b"]).drop("batch_id")
