@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manchete.operators import digest, gold, ingest, recipients
+from manchete.operators import digest, gold, ingest, recipients, transport
 from manchete.plans.layers import term_rules
 from manchete.plans.runs import null_safe_silver
 from manchete.schemas import PARSE_MODE
@@ -68,3 +68,21 @@ def news_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
         term_rules(spark, folder),
     )
     return completed_outbox(store).select("chat_id", "text", "parse_mode")
+
+
+def deliver_outbox(store: LayerStore, send, run_id: int, stage: str = "run", parallelism: int = 8) -> DataFrame:
+    """Send the outbox of complete run ``run_id`` through ``send`` and append the attempts to the delivery log."""
+    outbox = completed_outbox(store, stage).where(F.col("run_id") == run_id)
+    attempts = transport.deliver(outbox, send, parallelism)
+    store.append(transport.with_run(attempts, run_id), "delivery_log")
+    return store.read("delivery_log").where(F.col("run_id") == run_id)
+
+
+def fetch_requests(spark: SparkSession, requests: DataFrame, get, landing: str, parallelism: int = 8) -> DataFrame:
+    """Call the search service for every request and land the raw responses under ``landing``.
+
+    The answers are written before anything reads them, so a later failure
+    never calls the service again for responses already landed.
+    """
+    transport.fetch(requests, get, parallelism).write.mode("append").parquet(landing)
+    return spark.read.schema(transport.FETCH_RESULT).parquet(landing)
