@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zoneless times print as stored, AQE re-plans
-# shuffles at runtime and splits skewed join partitions.
+# shuffles at runtime and splits skewed join partitions.  A small minimum
+# partition size keeps AQE from coalescing a small shuffle into one task: a
+# run-partitioned write of many small runs then stays spread over all cores
+# instead of one task writing every run's file in turn.  Large shuffles are
+# sized by the advisory partition size as before.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
