@@ -22,8 +22,8 @@ from manchete.session import configure, read_table
 # A body the feed cut short ends like "… [+1234 chars]".
 TRUNCATED_BODY = r"\[\+[0-9]+ chars\]$"
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+# log2 of the register count of the distinct-count sketches (HLL): about 0.8% error.
+SKETCH_LG_K = 14
 # Rank accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 # A publisher is heavy when it carries at least this share of bronze rows.
@@ -166,23 +166,30 @@ def publisher_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_articles_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Per publisher: a HyperLogLog++ estimate of distinct dated, titled articles; exact row count.
+def distinct_estimate(c: F.Column) -> F.Column:
+    """Aggregate: estimated distinct non-null values of ``c`` from one HLL sketch per group.
 
-    One pass, no shuffle of keys: each task sends one sketch per publisher.
+    The sketch keeps small sets as exact coupon lists, so counts up to a few
+    hundred are exact; beyond that the relative error is about 0.8%.  Each
+    task sends one sketch per group; no value is shuffled.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, SKETCH_LG_K)).cast("long")
+
+
+def approx_distinct_articles_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per publisher: estimated distinct dated, titled articles; exact row count."""
     key = F.when(_both_set(), F.xxhash64(*ARTICLE_KEY))
     return bronze(spark, folder).groupBy("fonte").agg(
-        F.approx_count_distinct(key, SKETCH_RSD).alias("approx_articles"),
+        distinct_estimate(key).alias("approx_articles"),
         F.count(F.lit(1)).alias("bronze_rows"),
     )
 
 
 def approx_daily_unique_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per publication day: a HyperLogLog++ estimate of distinct titles."""
+    """Per publication day: estimated distinct titles."""
     b = bronze(spark, folder).where(F.col("data_publicacao").isNotNull())
     return b.groupBy(F.to_date("data_publicacao").alias("day")).agg(
-        F.approx_count_distinct("titulo", SKETCH_RSD).alias("approx_titles")
+        distinct_estimate(F.col("titulo")).alias("approx_titles")
     )
 
 
