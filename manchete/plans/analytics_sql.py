@@ -12,7 +12,7 @@ from manchete.plans.layers_sql import LABELLED_CTE, SILVER_CTE
 WS = r"[\s\p{Z}\x0B\x85]"
 
 
-def _fold(expr: str) -> str:
+def fold(expr: str) -> str:
     """NFC, lowercase, trim white space, inner white-space runs made one space."""
     return (
         f"regexp_replace(regexp_replace(lower(nfc_normalize({expr})), '^{WS}+|{WS}+$', '', 'g'),"
@@ -43,7 +43,7 @@ GROUP BY titulo, data_publicacao
 HAVING count(DISTINCT conteudo_completo) + max(CASE WHEN conteudo_completo IS NULL THEN 1 ELSE 0 END) >= 2"""
 
 TITLE_VARIANT_COLLISIONS_SQL = f"""WITH {SILVER_CTE}
-SELECT {_fold("titulo")} AS norm_title, data_publicacao, count(*) AS n_rows, min(id) AS min_id
+SELECT {fold("titulo")} AS norm_title, data_publicacao, count(*) AS n_rows, min(id) AS min_id
 FROM silver WHERE titulo IS NOT NULL AND data_publicacao IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 2"""
 
@@ -78,7 +78,7 @@ SELECT fonte, min(run_id) AS first_run, max(run_id) AS last_run,
 FROM news_bronze GROUP BY fonte"""
 
 PUBLISHER_NAME_VARIANTS_SQL = f"""
-SELECT {_fold("fonte")} AS norm, count(DISTINCT fonte) AS variants, count(*) AS rows
+SELECT {fold("fonte")} AS norm, count(DISTINCT fonte) AS variants, count(*) AS rows
 FROM news_bronze WHERE fonte IS NOT NULL GROUP BY 1 HAVING count(DISTINCT fonte) >= 2"""
 
 INGEST_STATS_BY_RUN_SQL = """
