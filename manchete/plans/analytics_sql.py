@@ -93,3 +93,14 @@ NEW_ARTICLES_BY_RUN_AND_SOURCE_SQL = """
 WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY titulo, data_publicacao ORDER BY run_id, id) AS rn
                 FROM news_bronze)
 SELECT run_id, fonte, count(*) AS n FROM ranked WHERE rn = 1 GROUP BY 1, 2"""
+
+# Null-safe silver: each key once, the smallest id of its first run, with that run.
+FIRST_RUN_SILVER_CTE = """
+first_run_silver AS (
+  SELECT id, titulo, descricao, url, fonte, data_publicacao, conteudo_completo, run_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY titulo, data_publicacao ORDER BY run_id, id) AS rn
+        FROM news_bronze)
+  WHERE rn = 1
+)"""
+
+SILVER_INCREMENTAL_NULL_SAFE_SQL = f"WITH {FIRST_RUN_SILVER_CTE} SELECT * FROM first_run_silver"
