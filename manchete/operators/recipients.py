@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.functions.text import strip_space
+from manchete.operators.substrings import substring_matches
 
 
 def normalize_keyword(c):
@@ -69,10 +70,10 @@ def keyword_matches(
 ) -> DataFrame:
     """Rows (``keep`` columns, keyword) where lower(``column``) holds the keyword as a substring.
 
-    ``keywords`` is one row per distinct normalized keyword.  Up to
+    ``keywords`` is one row per distinct normalized, non-empty keyword.  Up to
     ``MAX_INLINE_KEYWORDS`` of them are matched inside codegen as a literal
-    array; a larger set is matched exactly with an Aho-Corasick automaton in
-    an Arrow-batched pandas UDF, the keyword list shipped as a broadcast.
+    array; a larger set is matched exactly by a distributed substring join,
+    for which ``keep[0]`` must identify the article rows.
     """
     head = [r.keyword for r in keywords.limit(MAX_INLINE_KEYWORDS + 1).collect()]
     low = F.lower(F.col(column))
@@ -81,32 +82,11 @@ def keyword_matches(
             found = F.array().cast("array<string>")
         else:
             found = F.filter(F.array(*[F.lit(k) for k in head]), lambda k: low.contains(k))
-    else:
-        found = _all_matches(keywords)(low)
-    return articles.select(*keep, F.explode(found).alias("keyword"))
+        return articles.select(*keep, F.explode(found).alias("keyword"))
+    key = keep[0]
+    pairs = substring_matches(articles.select(key, low.alias("__low")), key, "__low", keywords, "keyword")
+    return articles.select(*keep).join(pairs, key)
 
 
 # Recipient keyword sets up to this size are matched as a literal array.
 MAX_INLINE_KEYWORDS = 1024
-
-
-def _all_matches(keywords: DataFrame):
-    import pandas as pd
-    from pyspark.sql.types import ArrayType, StringType
-
-    words = [r.keyword for r in keywords.toLocalIterator()]
-    shared = keywords.sparkSession.sparkContext.broadcast(words)
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def matches(texts: pd.Series) -> pd.Series:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for w in shared.value:
-            automaton.add_word(w, w)
-        automaton.make_automaton()
-        return texts.map(
-            lambda t: sorted({w for _, w in automaton.iter(t)}) if isinstance(t, str) else []
-        )
-
-    return matches

@@ -2,21 +2,21 @@
 
 Rules are an ordered table ``(rule_order, keyword, label)``.  A small rule set
 (the usual case: four rules) becomes one ``CASE WHEN`` chain evaluated inside
-whole-stage codegen.  A large rule set is matched exactly with an Aho-Corasick
-automaton in an Arrow-batched pandas UDF (substring rules) or with an equi-join
-on tokens (whole-word rules), so neither path caps the number of rules.
+whole-stage codegen.  A large rule set is matched exactly with a distributed
+substring join (substring rules) or an equi-join on tokens (whole-word rules),
+so neither path caps the number of rules or passes the rules through the
+driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from manchete.functions.text import contains_keyword, lowercase, tokens
+from manchete.operators.substrings import substring_matches
 from manchete.schemas import DEFAULT_TERM_RULES
 
 # Up to this many rules are compiled into a CASE WHEN chain.
@@ -66,46 +66,31 @@ def first_match_label(title: Column, rules: TermRules) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def _ahocorasick_labeler(rules: list[tuple[int, str, str]]):
-    import ahocorasick
-
-    automaton = ahocorasick.Automaton()
-    best: dict[str, tuple[int, str]] = {}
-    for order, keyword, label in rules:
-        if keyword not in best or order < best[keyword][0]:
-            best[keyword] = (order, label)
-    for keyword, value in best.items():
-        if keyword:
-            automaton.add_word(keyword, value)
-    automaton.make_automaton()
-    empty = [v for k, v in best.items() if not k]
-
-    def label(text):
-        if not isinstance(text, str):
-            return None
-        found = list(empty)
-        found.extend(v for _, v in automaton.iter(text))
-        return min(found)[1] if found else None
-
-    return label
-
-
 def classify_first_match(
-    rows: DataFrame, rules: TermRules, column: str = "titulo", out: str = "termo"
+    rows: DataFrame, rules: TermRules, column: str = "titulo", out: str = "termo", id_col: str = "id"
 ) -> DataFrame:
-    """Add ``out``: the first matching rule's label for ``column`` (NULL if none)."""
+    """Add ``out``: the first matching rule's label for ``column`` (NULL if none).
+
+    Few rules compile into one CASE WHEN.  Many rules are matched exactly by a
+    distributed substring join (``id_col`` must identify rows), and the
+    smallest ``rule_order`` per row wins; an empty keyword matches every
+    non-null title.
+    """
     if rules.inline:
         return rows.withColumn(out, first_match_label(F.col(column), rules))
-    spark: SparkSession = rows.sparkSession
-    rule_list = [(r.rule_order, r.keyword, r.label) for r in rules.table.toLocalIterator()]
-    shared = spark.sparkContext.broadcast(rule_list)
-
-    @F.pandas_udf(StringType())
-    def _label(titles: pd.Series) -> pd.Series:
-        labeler = _ahocorasick_labeler(shared.value)
-        return titles.str.lower().map(labeler)
-
-    return rows.withColumn(out, _label(F.col(column)))
+    table = rules.table
+    low = rows.select(id_col, F.lower(F.col(column)).alias("__low")).where(F.col("__low").isNotNull())
+    pairs = substring_matches(low, id_col, "__low", table.select("keyword").distinct(), "keyword")
+    found = pairs.join(table, "keyword").select(id_col, "rule_order", "label")
+    empty = table.where(F.length("keyword") == 0).agg(
+        F.min("rule_order").alias("rule_order"), F.min_by("label", "rule_order").alias("label")
+    ).where(F.col("rule_order").isNotNull())
+    # ``empty`` is at most one row: joined on a constant key it is broadcast.
+    every = low.select(id_col, F.lit(1).alias("__k")).join(
+        F.broadcast(empty.withColumn("__k", F.lit(1))), "__k"
+    ).select(id_col, "rule_order", "label")
+    best = found.unionByName(every).groupBy(id_col).agg(F.min_by("label", "rule_order").alias(out))
+    return rows.join(best, id_col, "left")
 
 
 def classify_whole_word(
