@@ -140,3 +140,61 @@ def test_made_up_bodies(spark):
     assert row.conteudo_completo == "Conteúdo não disponível"
     bad = {r.response_id for r in ingest.rejects(df, v).where("reason = 'bad_response'").collect()}
     assert bad == {5, 6, 7}
+
+
+def _runs_brute_force(folder):
+    """Per run: (responses, usable, articles, rejected) and (accepted, late, oldest), in plain Python."""
+    from datetime import timedelta, timezone
+
+    rows = pq.read_table(os.path.join(folder, "feed_responses.parquet")).to_pylist()
+    summary, late = {}, {}
+    for r in rows:
+        s = summary.setdefault(r["run_id"], [0, 0, 0, 0])
+        s[0] += 1
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            doc = None
+        arts = doc.get("articles") if isinstance(doc, dict) else None
+        if not isinstance(arts, list):
+            continue
+        s[1] += 1
+        s[2] += len(arts)
+        fetched = r["fetched_at"].astimezone(timezone.utc).replace(tzinfo=None)
+        for el in arts:
+            if _reason(el):
+                s[3] += 1
+                continue
+            acc = late.setdefault(r["run_id"], [0, 0, None])
+            acc[0] += 1
+            pub = _text(el["publishedAt"])
+            when = _time(pub) if pub is not None else None
+            if when is not None:
+                if when < fetched - timedelta(days=30):
+                    acc[1] += 1
+                acc[2] = when if acc[2] is None else min(acc[2], when)
+    return summary, late
+
+
+@pytest.mark.parametrize("name", ["odd", "small"])
+def test_run_summary_and_late_articles_match_python(spark, request, name):
+    folder = request.getfixturevalue(name)
+    summary, late = _runs_brute_force(folder)
+    got = {r.run_id: (r.responses, r.usable, r.bad_responses, r.articles, r.accepted, r.rejected)
+           for r in feed.feed_run_summary(spark, folder).collect()}
+    assert got == {k: (a, b, a - b, c, c - d, d) for k, (a, b, c, d) in summary.items()}
+    got_late = {r.run_id: (r.accepted, r.late, r.oldest) for r in feed.late_articles_by_run(spark, folder).collect()}
+    assert got_late == {k: tuple(v) for k, v in late.items()}
+
+
+@pytest.mark.parametrize("name", ["odd", "small"])
+def test_rejects_by_reason_match_python(spark, request, name):
+    folder = request.getfixturevalue(name)
+    _, rejects, _ = brute_force(folder)
+    want = {}
+    for response_id, _pos, reason in rejects:
+        n, ids = want.setdefault(reason, [0, set()])
+        want[reason][0] += 1
+        ids.add(response_id)
+    got = {r.reason: (r.n, r.responses) for r in feed.rejects_by_reason(spark, folder).collect()}
+    assert got == {k: (n, len(ids)) for k, (n, ids) in want.items()}
