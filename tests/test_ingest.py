@@ -198,3 +198,40 @@ def test_rejects_by_reason_match_python(spark, request, name):
         ids.add(response_id)
     got = {r.reason: (r.n, r.responses) for r in feed.rejects_by_reason(spark, folder).collect()}
     assert got == {k: (n, len(ids)) for k, (n, ids) in want.items()}
+
+
+def _fold(q):
+    import unicodedata
+
+    if q is None:
+        return None
+    return re.sub(r"\s+", " ", unicodedata.normalize("NFC", q).lower().strip())
+
+
+@pytest.mark.parametrize("name", ["odd", "small"])
+def test_response_yield_by_query_matches_python(spark, request, name):
+    folder = request.getfixturevalue(name)
+    reqs = pq.read_table(os.path.join(folder, "search_requests.parquet")).to_pylist()
+    resps = pq.read_table(os.path.join(folder, "feed_responses.parquet")).to_pylist()
+    per_request = {}
+    for r in resps:
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            doc = None
+        arts = doc.get("articles") if isinstance(doc, dict) else None
+        acc = per_request.setdefault(r["request_id"], [0, 0, 0])
+        acc[0] += 1
+        if isinstance(arts, list):
+            acc[1] += 1
+            acc[2] += len(arts)
+    want = {}
+    for q in reqs:
+        acc = want.setdefault(_fold(q["q"]), [0, 0, 0, 0])
+        got = per_request.get(q["request_id"], [0, 0, 0])
+        acc[0] += 1
+        for i in range(3):
+            acc[i + 1] += got[i]
+    got = {r.norm_q: (r.n_requests, r.n_responses, r.n_usable, r.n_articles)
+           for r in feed.response_yield_by_query(spark, folder).collect()}
+    assert got == {k: tuple(v) for k, v in want.items()}
