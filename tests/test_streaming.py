@@ -116,7 +116,7 @@ def test_restart_resumes_without_repeats_and_fresh_checkpoint_is_refused(spark):
     ids, gold, text = _results(store)
     want_ids, want_gold, want_text = _expected()
     assert ids == want_ids and gold == want_gold and text[0].text == want_text
-    assert store.read("batch_log").count() == 4
+    assert store.refine.read("batch_log").count() == 4
     with pytest.raises(RuntimeError):
         jobs.run_bronze_stream(spark, landing, root, f"{ckpt}-new", _layers())
 
@@ -124,12 +124,12 @@ def test_restart_resumes_without_repeats_and_fresh_checkpoint_is_refused(spark):
 def test_replayed_batch_changes_nothing(spark):
     landing, root, ckpt = _dirs()
     _land(spark, landing, [[10], [20], [30]])
-    store = jobs.run_bronze_stream(spark, landing, root, ckpt, _layers())
-    before = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr)
-              for t in ("silver", "gold_sources", "gold_terms", "digests", "batch_log")}
-    batch = _bronze_df(spark, [r for r in ROWS if r[4] == 20])
-    jobs.refine_batch(store, batch, 1, 0, _layers())
-    after = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr) for t in before}
+    store = jobs.run_bronze_stream(spark, landing, root, ckpt, _layers()).refine
+    tables = ("silver", "gold_sources", "gold_terms", "digests", "digest_rows", "batch_log")
+    before = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr) for t in tables}
+    again = store.read("silver", at=1).drop("batch_id").checkpoint()
+    jobs.refine_batch(store, again, 1, _layers())
+    after = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr) for t in tables}
     assert after == before
 
 
@@ -137,11 +137,13 @@ def test_idle_batch_sends_nothing(spark):
     """A batch that adds no silver row writes no gold snapshot and no digest."""
     root = tempfile.mkdtemp(prefix="stream-test-") + "/tables"
     store = jobs.BatchStore(spark, root)
-    jobs.refine_batch(store, _bronze_df(spark, [r for r in ROWS if r[4] == 10]), 0, 0, _layers())
-    jobs.refine_batch(store, _bronze_df(spark, [r for r in ROWS if r[4] == 10]), 1, 0, _layers())
+    first = _bronze_df(spark, [r for r in ROWS if r[4] == 10]).where("id <> 2")
+    jobs.refine_batch(store, first, 0, _layers())
+    jobs.refine_batch(store, first.limit(0), 1, _layers())
     assert [r.batch_id for r in store.read("digests").collect()] == [0]
     assert store.read("gold_sources", at=1).count() == 0
     assert store.read("batch_log", at=1).first().new_silver == 0
+    assert jobs.final_gold(jobs.Deployment(None, store)).where("dimension = 'fonte'").count() == 2
 
 
 def test_feed_stream_ids_follow_arrival(spark, small):
