@@ -129,7 +129,7 @@ def _in_parts(keys: DataFrame, docs: DataFrame) -> DataFrame:
     """Add ``part``: ranges of doc_id in descending order, about as many as the session has shuffle partitions."""
     n = shuffle_partitions(docs.sparkSession)
     bounds = keys.approxQuantile("place", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    splits = [-float("inf"), *sorted(set(bounds)), float("inf")]
+    splits = [-float("inf"), *sorted(set(bounds or [0.0])), float("inf")]
     return Bucketizer(splits=splits, inputCol="place", outputCol="part").transform(docs).withColumn("part", -F.col("part").cast("long"))
 
 

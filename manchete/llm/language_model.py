@@ -187,14 +187,15 @@ def _start(row: dict, restaurants: Restaurants, sweeps: int):
     return part, tables, common, random
 
 
-def _seated(restaurants: Restaurants):
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                totals = _totals(*_start(row, restaurants, SWEEPS)[:3])
-                yield pa.RecordBatch.from_arrays([pa.array([totals.tolist()], pa.list_(pa.float64()))], names=["totals"])
+def _added(totals):
+    """One row for each task: the sum of what ``totals`` gives for the task's parts."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [totals(row) for batch in batches for row in batch.to_pylist()]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(rows, axis=0).tolist()], pa.list_(pa.float64()))], names=["totals"])
 
-    return seated
+    return added
 
 
 def _answers(restaurants: Restaurants):
@@ -243,10 +244,11 @@ def _scores(tokens: int, vocabulary: int):
     return scores
 
 
-def _sum_totals(parts: DataFrame) -> np.ndarray:
-    """The totals of all parts; their number is fixed by the number of contexts."""
-    rows = parts.select(F.posexplode("totals").alias("place", "value")).groupBy("place").agg(F.sum("value").alias("value"))
-    return np.array([row["value"] for row in rows.orderBy("place").collect()])
+def _sum_totals(parts: DataFrame, totals) -> np.ndarray:
+    """The totals of all parts; how many values they have is fixed by the number of contexts."""
+    sums = parts.mapInArrow(_added(totals), "totals array<double>").select(F.posexplode("totals").alias("place", "value"))
+    rows = sums.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place")
+    return np.array([row["value"] for row in rows.collect()])
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -262,11 +264,11 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     blocks = store(docs.mapInArrow(_blocks(shuffle_partitions(spark)), _BLOCK_SQL), "blocks")
     parts = store(by_group(blocks.where("part >= 0").drop("doc_ids", "held_out"), ["part"], _gather, _PART_SQL, ("block",)), "model")
-    first = _sum_totals(parts)
+    first = _sum_totals(parts.select("totals"), lambda row: row["totals"])
     if not len(first):
         return spark.createDataFrame([], _SCORED)
     start = Restaurants(first)
-    seated = Restaurants(_sum_totals(parts.mapInArrow(_seated(start), "totals array<double>")), start.discounts)
+    seated = Restaurants(_sum_totals(parts, lambda row: _totals(*_start(row, start, SWEEPS)[:3])), start.discounts)
     answers = parts.mapInArrow(_answers(seated), _BLOCK_SQL)
     rows = blocks.where("part < 0").unionAll(answers)
     return by_group(rows, ["block"], _scores(int(seated.tokens), int(seated.vocabulary)), _SCORED, ("part",))

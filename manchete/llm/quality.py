@@ -21,6 +21,8 @@ from manchete.llm.storage import prepare, store
 
 #: Labelled documents that the classifier is fitted on at most, and telling runs of bytes per label.
 SAMPLE_ROWS, TELLING_RUNS = 8_000, 150
+#: Standard errors below which a difference may be chance, given how many runs there are.
+_CHANCE = 7
 TARGETS = ("quality", "toxic")
 
 _UPPER, _DIGITS = bytes(range(65, 91)), b"0123456789"
@@ -95,7 +97,7 @@ def _telling_runs(sample: DataFrame) -> np.ndarray:
             share = F.col("n") / totals[0]
             error = F.sqrt(share * (1 - share) * (1 / positive + 1 / negative))
             gap = F.abs(F.col(target) / positive - (F.col("n") - F.col(target)) / negative)
-            best = counts.where(F.col("n") < totals[0]).orderBy(F.desc(gap / error), "run").limit(TELLING_RUNS)
+            best = counts.where((F.col("n") < totals[0]) & (gap > _CHANCE * error)).orderBy(F.desc(gap / error), "run").limit(TELLING_RUNS)
             telling |= {row["run"] for row in best.collect()}
     return np.sort(np.array(list(telling), np.int64).view(np.uint64))
 
