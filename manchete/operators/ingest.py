@@ -25,16 +25,22 @@ from manchete.schemas import DEFAULT_CONTENT
 REQUIRED_KEYS = ["title", "description", "url", "source", "publishedAt"]
 
 # yyyy-mm-dd, T or space, hh:mm:ss, optional fraction, optional Z or +-hh:mm.
-PUBLISHED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+PUBLISHED_AT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Response ids per block of the id prefix sum; bounds the rows one window task sorts.
 ID_BLOCK = 4096
 
 
 def parse_body(body: Column) -> Column:
-    """The body as VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, NULL when it is not valid JSON.
+
+    The parser stops after the first value, so the body is read as the only
+    element of a list: text after the object then breaks the list.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    ends_in_object = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.when(ends_in_object & (F.size(listed) == 1), listed[0])
 
 
 def articles_of(doc: Column) -> Column:

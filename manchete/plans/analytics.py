@@ -20,7 +20,7 @@ from manchete.schemas import ARTICLE_KEY, DEFAULT_CONTENT
 from manchete.session import configure, read_table
 
 # A body the feed cut short ends like "… [+1234 chars]".
-TRUNCATED_BODY = r"\[\+[0-9]+ chars\]$"
+TRUNCATED_BODY = r"\[\+[0-9]+ chars\]\z"
 
 # log2 of the register count of the distinct-count sketches (HLL): about 0.8% error.
 SKETCH_LG_K = 14

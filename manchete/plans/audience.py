@@ -28,6 +28,11 @@ def active_recipients(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def latest_run(rows: DataFrame) -> int:
+    """The newest run in ``rows``; 0 before the first run, so that an empty table still gets its digest."""
+    return rows.agg(F.max("run_id")).first()[0] or 0
+
+
 def keyword_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct active chats per normalized keyword."""
     return recipients.keyword_subscribers(_recipients(spark, folder))
@@ -36,7 +41,7 @@ def keyword_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 def digest_outbox(spark: SparkSession, folder: str) -> DataFrame:
     """The current digest addressed to every active chat, written to the outbox of the latest run."""
     b = bronze(spark, folder)
-    run_id = b.agg(F.max("run_id")).first()[0]
+    run_id = latest_run(b)
     text = digest.digest_text(silver_from_bronze(b))
     active = recipients.active_recipients(_recipients(spark, folder))
     out = digest.address(text, active, PARSE_MODE).withColumn("run_id", F.lit(run_id))
@@ -45,12 +50,10 @@ def digest_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("outbox").where(F.col("run_id") == run_id).select("chat_id", "text", "parse_mode")
 
 
-
-
 def personalized_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per active chat, the digest of the newest five dated articles matching its keywords."""
     b = bronze(spark, folder)
-    run_id = b.agg(F.max("run_id")).first()[0]
+    run_id = latest_run(b)
     active = recipients.active_recipients(_recipients(spark, folder))
     texts = digest.personalized(silver(spark, folder), active)
     out = texts.select("chat_id", "text", F.lit(PARSE_MODE).alias("parse_mode"), F.lit(run_id).alias("run_id"))

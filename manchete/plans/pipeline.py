@@ -71,8 +71,12 @@ def news_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deliver_outbox(store: LayerStore, send, run_id: int, stage: str = "run", parallelism: int = 8) -> DataFrame:
-    """Send the outbox of complete run ``run_id`` through ``send`` and append the attempts to the delivery log."""
-    outbox = completed_outbox(store, stage).where(F.col("run_id") == run_id)
+    """Send the outbox of complete run ``run_id`` through ``send`` and append the attempts to the delivery log.
+
+    Messages that the log records as delivered are not sent again.
+    """
+    sent = store.read("delivery_log").where((F.col("run_id") == run_id) & F.col("ok")).select("chat_id")
+    outbox = completed_outbox(store, stage).where(F.col("run_id") == run_id).join(sent, "chat_id", "left_anti")
     attempts = transport.deliver(outbox, send, parallelism)
     store.append(transport.with_run(attempts, run_id), "delivery_log")
     return store.read("delivery_log").where(F.col("run_id") == run_id)

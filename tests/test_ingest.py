@@ -31,7 +31,7 @@ def _text(v):
 
 
 def _time(text):
-    if not PATTERN.match(text):
+    if not PATTERN.fullmatch(text) or text.endswith("\n"):
         return None
     local = re.sub(r"(Z|[+-]\d{2}:\d{2})$", "", text).replace(" ", "T")
     try:
