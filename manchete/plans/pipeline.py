@@ -10,41 +10,47 @@ readers of the outbox take only complete runs.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from manchete.operators import digest, gold, ingest, recipients, transport
+from manchete.operators.dedup import dedup_keep_first, new_rows_anti_join
 from manchete.plans.layers import term_rules
-from manchete.plans.runs import null_safe_silver
 from manchete.schemas import PARSE_MODE
 from manchete.session import configure, new_work_dir, read_table
 from manchete.sources.tables import LayerStore
 
 
 def run_pipeline(
-    store: LayerStore, responses: DataFrame, people: DataFrame, rules, stage: str = "run"
-) -> int:
-    """Ingest ``responses`` into ``store`` and refresh silver, gold and the outbox; returns the run id.
+    store: LayerStore, responses: DataFrame, people: DataFrame | None, rules, stage: str = "run"
+) -> int | None:
+    """Add the runs in ``responses`` to the tables of ``store``; returns the newest run, None without any.
 
-    Gold snapshots and the outbox are tagged with the newest run in the input.
+    Runs come in ascending order, one or several at a time.  Ids continue after those of earlier
+    runs, and silver gets only keys that it lacks.  Taking the latest runs again gives the same rows.
+    Gold snapshots and the outbox (with ``people`` to address) are tagged with the newest run.
     """
-    validated = ingest.validate(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    first_run, run_id = responses.agg(F.min("run_id"), F.max("run_id")).first()
+    if run_id is None:
+        return None
+    base = store.read("run_log").where(F.col("run_id") < first_run).agg(F.max("last_seq")).first()[0] or 0
+    validated = ingest.validate(responses, id_base=base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write_runs(ingest.bronze_rows(validated), "bronze")
         store.write_runs(ingest.rejects(responses, validated), "rejects")
-        offered = validated.count()
+        offered = base + validated.count()
     finally:
         validated.unpersist()
-    bronze = store.read("bronze")
-    run_id = responses.agg(F.max("run_id")).first()[0]
-    store.write_runs(null_safe_silver(bronze), "silver")
+    taken = store.read("bronze").where(F.col("run_id").between(first_run, run_id))
+    earlier = store.read("silver").where(F.col("run_id") < first_run)
+    store.write_runs(new_rows_anti_join(dedup_keep_first(taken), earlier, nulls_equal=True), "silver")
     silver = store.read("silver")
     tag = F.lit(run_id).cast("long").alias("run_id")
     store.write_runs(gold.count_by_source(silver).select("fonte", "qtd", tag), "gold_sources")
     store.write_runs(gold.count_by_term(silver, rules).select("termo", "qtd", tag), "gold_terms")
-    text = digest.digest_text(silver)
-    outbox = digest.address(text, recipients.active_recipients(people), PARSE_MODE)
-    store.write_runs(outbox.select("*", tag), "outbox")
+    if people is not None:
+        outbox = digest.address(digest.digest_text(silver), recipients.active_recipients(people), PARSE_MODE)
+        store.write_runs(outbox.select("*", tag), "outbox")
     store.mark_complete(run_id, stage, offered)
     return run_id
 
@@ -70,6 +76,33 @@ def news_run_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return completed_outbox(store).select("chat_id", "text", "parse_mode")
 
 
+def run_growth(store: LayerStore, runs: DataFrame) -> DataFrame:
+    """Per run in ``runs``: articles added to bronze with their id range, keys added to silver, silver's size."""
+    added = store.read("bronze").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("bronze_added"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
+    new = store.read("silver").groupBy("run_id").agg(F.count(F.lit(1)).alias("silver_added"))
+    rows = runs.select("run_id").distinct().join(added, "run_id", "left").join(new, "run_id", "left")
+    rows = rows.fillna(0, ["bronze_added", "silver_added"])
+    # One narrow row per run.
+    so_far = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("silver_rows", F.sum("silver_added").over(so_far)).select(
+        "run_id", "bronze_added", "first_id", "last_id", "silver_added", "silver_rows"
+    )
+
+
+def incremental_batch_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the landed runs up in three batches that add to the same tables, and tell what each run added."""
+    configure(spark)
+    store = LayerStore(spark, new_work_dir(spark, "runs"))
+    responses, rules = read_table(spark, folder, "feed_responses"), term_rules(spark, folder)
+    first, second = responses.where("run_id IS NOT NULL").agg(F.percentile_approx("run_id", [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    run = F.col("run_id")
+    for batch in (run <= first, (run > first) & (run <= second), run > second):
+        run_pipeline(store, responses.where(batch), None, rules)
+    return run_growth(store, responses)
+
+
 def deliver_outbox(store: LayerStore, send, run_id: int, stage: str = "run", parallelism: int = 8) -> DataFrame:
     """Send the outbox of complete run ``run_id`` through ``send`` and append the attempts to the delivery log.
 
