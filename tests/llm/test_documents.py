@@ -3,15 +3,17 @@
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from manchete.llm import fingerprints, language_model, languages, mixing, near_duplicates, packing, quality, token_counts, token_files
+from manchete.llm import fingerprints, language_model, languages, mixing, near_duplicates, packing, quality, token_counts, token_files, token_ids
 
 
 def _words(text):
@@ -214,6 +216,16 @@ def test_token_files_round_trip(documents, nothing, tokenizers):
     assert token_files.token_file_index(nothing, path, 2).count() == 0
 
 
+def test_word_ids_are_those_of_the_tokenizer(tokenizers):
+    path, draw = os.path.join(tokenizers, "word_bpe_49k.json"), random.Random(5)
+    # Made-up texts of letters, contractions, digits, signs and rare characters.
+    signs = "aAbZ\u00e9\u00df\u00d1\u0416'\u2019.,!?-0129\u00b2 \t\n\u00a0\u3000\x00\x1c\x85\u4e2d\u3072stdlmrve  "
+    texts = ["".join(draw.choices(signs + "\u0130\u0301\u03a3" * (i % 5 == 0), k=i % 70)) for i in range(5000)] + [None]
+    ids, bounds = token_ids.TokenIds(path).of(pa.array(texts, pa.string()))
+    expected = Tokenizer.from_file(path).encode_batch([x or "" for x in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [x.ids for x in expected]
+
+
 @pytest.mark.parametrize("top", [1, 2, 300, 70_000])
 def test_wavelet_matrix_answers_like_the_plain_sequence(top):
     ids = np.random.default_rng(top).integers(0, top, 500)
