@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from manchete.llm.storage import prepare, store
+from manchete.llm.storage import prepare, shuffle_partitions, store
 from manchete.llm.token_ids import token_ids
 from manchete.session import new_work_dir
 
@@ -199,7 +199,9 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 columns = [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.repartition("name").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With a number given, Spark does not merge these few small rows into one task.
+    parts = shuffle_partitions(files.sparkSession)
+    return files.repartition(parts, "name").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
