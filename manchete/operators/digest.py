@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from manchete.functions.text import escape_markdown, none_if_null
 from manchete.schemas import DEFAULT_DIGEST_SIZE, DIGEST_HEADER
+from manchete.session import stored
 
 
 def newest_first(time_col: str = "data_publicacao", id_col: str = "id", nulls_first: bool = False):
@@ -121,6 +122,43 @@ def personalized(silver: DataFrame, recipients: DataFrame, n: int = DEFAULT_DIGE
     )
 
 
+def unseen(silver: DataFrame, recipients: DataFrame, log: DataFrame, n: int = DEFAULT_DIGEST_SIZE) -> DataFrame:
+    """Per recipient ``chat_id``: the digest of the newest ``n`` dated rows that no delivered digest showed them.
+
+    ``silver`` has the ``run_id`` that inserted each row; the digest of a run shows the newest ``n``
+    rows by then.  ``log`` has delivered messages as ``(run_id, chat_id)``.
+
+    Articles that were shown to anyone, and the newest ``n`` others, are ranked newest first.  The
+    k-th article new to a recipient then has rank k plus the number of seen ones with fewer than k
+    new ones before them, so nobody's unseen articles are listed.
+    """
+    from manchete.operators.history import run_index, running_top_k
+
+    dated = silver.where(F.col("data_publicacao").isNotNull()).select("id", "titulo", "url", "data_publicacao", "run_id")
+    sent = log.join(recipients, "chat_id", "left_semi").select("run_id", "chat_id").distinct()
+    runs = run_index(dated.select("run_id").unionByName(sent.select("run_id")))
+    shown = running_top_k(dated.join(runs, "run_id").drop("run_id"), runs, n).join(runs, "t").select("run_id", "id")
+    seen = stored(sent.join(shown, "run_id").select("chat_id", "id").distinct(), "seen")
+    known = seen.select("id").distinct()
+    others = dated.join(known, "id", "left_anti").orderBy(*newest_first()).limit(n)
+    # One row per article that was ever in a digest.
+    ranked = dated.join(known, "id", "left_semi").unionByName(others).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*newest_first()))
+    )
+    order = Window.partitionBy("chat_id").orderBy("rank")
+    new_before = seen.join(ranked.select("id", "rank"), "id").withColumn("new_before", F.col("rank") - F.row_number().over(order))
+    places = range(1, n + 1)
+    skipped = new_before.groupBy("chat_id").agg(F.array(*[F.count_if(F.col("new_before") < k) for k in places]).alias("skipped"))
+    wanted = recipients.select("chat_id").join(skipped, "chat_id", "left").select(
+        "chat_id", F.posexplode(F.coalesce("skipped", F.array(*[F.lit(0).cast("long") for _ in places]))).alias("pos", "skip")
+    )
+    items = digest_items(wanted.withColumn("rank", F.col("skip") + F.col("pos") + 1).join(ranked, "rank"))
+    texts = render_per_group(items, "chat_id")
+    return recipients.select("chat_id").join(texts, "chat_id", "left").select(
+        "chat_id", F.coalesce("text", F.lit(DIGEST_HEADER)).alias("text")
+    )
+
+
 def address(digest: DataFrame, recipients: DataFrame, parse_mode: str) -> DataFrame:
     """Outbox rows ``(chat_id, text, parse_mode)``: the one-row digest for every recipient.
 

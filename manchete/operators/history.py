@@ -26,9 +26,9 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from manchete.schemas import ARTICLE_COLUMNS, ARTICLE_KEY
+from manchete.schemas import ARTICLE_KEY
 
 # Runs per block of the running top-k; bounds the rows one task folds.
 RUN_BLOCK = 1024
@@ -47,16 +47,16 @@ def _null_part(keys: Sequence[str] = ARTICLE_KEY) -> Column:
     return cond
 
 
-def sightings(bronze: DataFrame, runs: DataFrame) -> DataFrame:
+def sightings(bronze: DataFrame, runs: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """One row per (key, run where the key occurs), with the current candidate row.
 
     ``rows`` counts the key's bronze rows in that run; ``cand`` is the
-    smallest-id row over the key's runs so far (a struct of the article
-    columns); ``t0`` is the key's first run, ``t_next`` the next run where it
-    occurs (NULL after the last).  The window runs over at most one row per
-    run per key, whatever the number of repeats.
+    smallest-id row over the key's runs so far (a struct of ``id`` and the
+    ``columns`` asked for); ``t0`` is the key's first run, ``t_next`` the next
+    run where it occurs (NULL after the last).  The window runs over at most
+    one row per run per key, whatever the number of repeats.
     """
-    cols = ["id", *ARTICLE_COLUMNS]
+    cols = ["id", *columns]
     per_run = bronze.groupBy(*ARTICLE_KEY, "run_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min(F.struct(*cols)).alias("first"),
@@ -140,13 +140,14 @@ def count_snapshots(deltas: DataFrame, runs: DataFrame) -> DataFrame:
     return filled.join(runs, "t").select("run_id", "g", "qtd")
 
 
+# Times are microseconds here: pandas has no dates beyond 2262.
 TOPK_ITEM = StructType(
     [
         StructField("t", LongType()),
         StructField("id", LongType()),
         StructField("titulo", StringType()),
         StructField("url", StringType()),
-        StructField("data_publicacao", TimestampNTZType()),
+        StructField("data_publicacao", LongType()),
     ]
 )
 
@@ -157,7 +158,7 @@ TOPK_OUT = StructType(
         StructField("id", LongType()),
         StructField("titulo", StringType()),
         StructField("url", StringType()),
-        StructField("data_publicacao", TimestampNTZType()),
+        StructField("data_publicacao", LongType()),
     ]
 )
 
@@ -182,6 +183,12 @@ def dated_inserts(sight: DataFrame, k: int) -> DataFrame:
     return once.unionByName(copies)
 
 
+def _blank(field: StructField) -> Column:
+    """Filler for rows that are not articles; a NULL would turn pandas integers into inexact floats."""
+    empty = F.lit(0) if field.dataType == LongType() else F.lit(None)
+    return empty.cast(field.dataType).alias(field.name)
+
+
 def _fold(k: int):
     def fold(key, pdf: pd.DataFrame) -> pd.DataFrame:
         runs = pdf[pdf["kind"] == 0]["t"].sort_values().tolist()
@@ -193,7 +200,7 @@ def _fold(k: int):
         out = []
         for t in runs:
             if t in by_t:
-                top = sorted(top + by_t[t], key=lambda r: (-r[0].value, r[1]))[:k]
+                top = sorted(top + by_t[t], key=lambda r: (-r[0], r[1]))[:k]
             out.extend((t, i + 1, r[1], r[2], r[3], r[0]) for i, r in enumerate(top))
         return pd.DataFrame(out, columns=["t", "pos", "id", "titulo", "url", "data_publicacao"])
 
@@ -211,6 +218,7 @@ def running_top_k(items: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     No task holds more than ``k`` rows per run of one block.
     """
     order = [F.desc("data_publicacao"), F.asc("id")]
+    items = items.withColumn("data_publicacao", F.unix_micros(F.col("data_publicacao").cast("timestamp")))
     per_run = items.withColumn("rn", F.row_number().over(Window.partitionBy("t").orderBy(*order))).where(
         F.col("rn") <= k
     ).drop("rn").withColumn("block", F.floor(F.col("t") / RUN_BLOCK))
@@ -223,21 +231,21 @@ def running_top_k(items: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     blocks = runs.select(F.floor(F.col("t") / RUN_BLOCK).alias("block")).distinct()
     # Fold over blocks: the state after block b seeds block b + 1.
     block_runs = blocks.select(F.lit(0).alias("kind"), F.col("block").alias("t"), *[
-        F.lit(None).cast(f.dataType).alias(f.name) for f in TOPK_ITEM.fields[1:]
+        _blank(f) for f in TOPK_ITEM.fields[1:]
     ])
     block_items = block_top.select(F.lit(2).alias("kind"), F.col("block").alias("t"), "id", "titulo", "url",
                                    "data_publicacao")
     after_block = block_runs.unionByName(block_items).select(*fields).withColumn("__g", F.lit(0)).groupBy(
         "__g").applyInPandas(lambda key, pdf: _fold(k)(key, pdf.drop(columns="__g")), TOPK_OUT)
     seeds = after_block.select(
-        F.lit(1).alias("kind"), (F.col("t") + 1).alias("block"), F.lit(None).cast("long").alias("t"),
+        F.lit(1).alias("kind"), (F.col("t") + 1).alias("block"), F.lit(-1).cast("long").alias("t"),
         "id", "titulo", "url", "data_publicacao",
     )
     run_rows = runs.select(
         F.lit(0).alias("kind"), F.floor(F.col("t") / RUN_BLOCK).alias("block"), "t",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in TOPK_ITEM.fields[1:]],
+        *[_blank(f) for f in TOPK_ITEM.fields[1:]],
     )
     item_rows = per_run.select(F.lit(2).alias("kind"), "block", "t", "id", "titulo", "url", "data_publicacao")
     unioned = run_rows.unionByName(item_rows).unionByName(seeds)
-    return unioned.groupBy("block").applyInPandas(lambda key, pdf: _fold(k)(key, pdf.drop(columns="block")),
-                                                  TOPK_OUT)
+    top = unioned.groupBy("block").applyInPandas(lambda key, pdf: _fold(k)(key, pdf.drop(columns="block")), TOPK_OUT)
+    return top.withColumn("data_publicacao", F.timestamp_micros("data_publicacao").cast("timestamp_ntz"))

@@ -167,19 +167,55 @@ def raw_elements(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_offsets(parsed: DataFrame) -> DataFrame:
-    """``(response_id, offset)``: articles in usable responses before this one.
+def elements(responses: DataFrame) -> DataFrame:
+    """Every element of usable lists and every unusable response, from one parse of each body.
+
+    ``reason`` is NULL for accepted articles.  An unusable response is one row
+    without ``pos``.  ``raw`` holds the text of whatever is rejected.
+    """
+    parsed = parse_responses(responses)
+    unusable = ~F.col("usable")
+    # The outer explode keeps unusable responses, and keeps Spark from filtering on the parsed list,
+    # which would parse every body twice.
+    rows = parsed.select(
+        "response_id", "run_id", "fetched_at",
+        F.when(unusable, F.lit("bad_response")).alias("fault"),
+        F.when(unusable, F.col("body")).alias("bad_body"),
+        F.posexplode_outer("articles").alias("pos", "el"),
+    ).where(F.col("pos").isNotNull() | F.col("fault").isNotNull()).withColumn("obj", as_object(F.col("el")))
+    f = article_fields(F.col("el"), F.col("obj"))
+    content = F.when(f["has_content"], f["content"]).otherwise(F.lit(DEFAULT_CONTENT))
+    return rows.select(
+        "response_id",
+        F.col("pos").cast("int").alias("pos"),
+        "run_id",
+        "fetched_at",
+        "bad_body",
+        "el",
+        F.coalesce("fault", reject_reason(F.col("el"), F.col("obj"))).alias("reason"),
+        f["title"].alias("titulo"),
+        f["description"].alias("descricao"),
+        f["url"].alias("url"),
+        f["source_name"].alias("fonte"),
+        parse_published_at(f["published_at"]).alias("data_publicacao"),
+        content.alias("conteudo_completo"),
+    ).withColumn(
+        "raw", F.when(F.col("reason").isNotNull(), F.coalesce("bad_body", F.col("el").cast("string")))
+    ).drop("bad_body", "el")
+
+
+def response_offsets(rows: DataFrame) -> DataFrame:
+    """``(run_id, response_id, offset)``: elements in usable responses before this one.
 
     Order is ``(run_id, response_id)``.  Responses are cut into blocks of
     ``ID_BLOCK`` consecutive response ids within a run; the block totals are
     summed by one small window over blocks, and each response's offset inside
     its block by a window partitioned by block, so no task sorts more than one
-    block of responses and the article rows never move.
+    block of responses.
     """
-    narrow = parsed.where(F.col("usable")).select(
-        "run_id", "response_id", F.col("n_articles").cast("long").alias("n"),
-        F.floor(F.col("response_id") / ID_BLOCK).alias("block"),
-    )
+    narrow = rows.where(F.col("pos").isNotNull()).groupBy("run_id", "response_id").agg(
+        F.count(F.lit(1)).alias("n")
+    ).withColumn("block", F.floor(F.col("response_id") / ID_BLOCK))
     blocks = narrow.groupBy("run_id", "block").agg(F.sum("n").alias("block_n"))
     block_order = Window.orderBy("run_id", "block").rowsBetween(Window.unboundedPreceding, -1)
     block_base = blocks.select(
@@ -190,55 +226,36 @@ def response_offsets(parsed: DataFrame) -> DataFrame:
     )
     return narrow.withColumn("inner", F.coalesce(F.sum("n").over(in_block), F.lit(0))).join(
         block_base, ["run_id", "block"]
-    ).select("response_id", (F.col("base") + F.col("inner")).alias("offset"))
+    ).select("run_id", "response_id", (F.col("base") + F.col("inner")).alias("offset"))
 
 
-def validate(responses: DataFrame, id_base: int | Column = 0) -> DataFrame:
-    """Every element of usable lists with ``id``, ``reason`` (NULL when accepted) and bronze fields.
+def number(rows: DataFrame, id_base: int = 0) -> DataFrame:
+    """Add ``id`` to the rows of :func:`elements`: ``id_base`` plus the element's 1-based number in arrival order.
 
-    ``id`` is ``id_base`` plus the element's 1-based number in arrival order.
+    The rows are read twice, so callers store them first.  Unusable responses get no id.
     """
-    parsed = parse_responses(responses)
-    offsets = response_offsets(parsed)
-    rows = parsed.where(F.col("usable")).select(
-        "response_id", "run_id", "fetched_at", F.posexplode("articles").alias("pos", "el")
-    ).withColumn("obj", as_object(F.col("el")))
-    f = article_fields(F.col("el"), F.col("obj"))
-    content = F.when(f["has_content"], f["content"]).otherwise(F.lit(DEFAULT_CONTENT))
-    return rows.join(offsets, "response_id").select(
-        (F.lit(id_base) + F.col("offset") + F.col("pos") + 1).cast("long").alias("id"),
-        "response_id",
-        F.col("pos").cast("int").alias("pos"),
-        "run_id",
-        "fetched_at",
-        reject_reason(F.col("el"), F.col("obj")).alias("reason"),
-        F.col("el").cast("string").alias("raw"),
-        f["title"].alias("titulo"),
-        f["description"].alias("descricao"),
-        f["url"].alias("url"),
-        f["source_name"].alias("fonte"),
-        parse_published_at(f["published_at"]).alias("data_publicacao"),
-        content.alias("conteudo_completo"),
-    )
+    numbered = rows.join(response_offsets(rows), ["run_id", "response_id"], "left")
+    return numbered.withColumn("id", (F.lit(id_base) + F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")
 
 
-def bronze_rows(validated: DataFrame) -> DataFrame:
+def bronze_rows(numbered: DataFrame) -> DataFrame:
     """Accepted elements in bronze column order."""
-    return validated.where(F.col("reason").isNull()).select(
+    return numbered.where(F.col("reason").isNull()).select(
         "id", "titulo", "descricao", "url", "fonte", "data_publicacao", "conteudo_completo", "run_id"
     )
 
 
-def rejects(responses: DataFrame, validated: DataFrame) -> DataFrame:
+def rejects(rows: DataFrame) -> DataFrame:
     """Unusable responses (``bad_response``, pos NULL) and rejected elements, with raw text."""
-    bad = parse_responses(responses).where(~F.col("usable")).select(
-        "response_id",
-        F.lit(None).cast("int").alias("pos"),
-        F.lit("bad_response").alias("reason"),
-        F.col("body").alias("raw"),
-        "run_id",
-    )
-    elements = validated.where(F.col("reason").isNotNull()).select(
-        "response_id", "pos", "reason", "raw", "run_id"
-    )
-    return bad.unionByName(elements)
+    return rows.where(F.col("reason").isNotNull()).select("response_id", "pos", "reason", "raw", "run_id")
+
+
+def count_rejects(rejected: DataFrame, *by: str) -> DataFrame:
+    """Rejects ``n`` per group, and how many ``responses`` they come from."""
+    return rejected.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.countDistinct("response_id").alias("responses"))
+
+
+def first_faults(rows: DataFrame) -> DataFrame:
+    """Per run with rejects, the first of them by response and list position: ``response_id``, ``pos``, ``reason``."""
+    first = F.min(F.struct("response_id", "pos", "reason")).alias("first")
+    return rejects(rows).groupBy("run_id").agg(first).select("run_id", "first.*")

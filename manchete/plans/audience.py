@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from manchete.operators import delivery, digest, recipients
 from manchete.operators.dedup import silver_from_bronze
 from manchete.plans.layers import bronze, silver
+from manchete.plans.runs import null_safe_silver
 from manchete.schemas import PARSE_MODE
 from manchete.session import configure, new_work_dir, read_table
 from manchete.sources.tables import LayerStore
@@ -52,10 +53,20 @@ def digest_outbox(spark: SparkSession, folder: str) -> DataFrame:
 
 def personalized_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per active chat, the digest of the newest five dated articles matching its keywords."""
+    active = recipients.active_recipients(_recipients(spark, folder))
+    return _written(spark, digest.personalized(silver(spark, folder), active), latest_run(bronze(spark, folder)))
+
+
+def unseen_news_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active chat, the digest of the newest five dated articles that no delivered digest showed it."""
     b = bronze(spark, folder)
-    run_id = latest_run(b)
     active = recipients.active_recipients(_recipients(spark, folder))
-    texts = digest.personalized(silver(spark, folder), active)
+    delivered = _log(spark, folder).where(F.col("status_code") == delivery.STATUS_OK)
+    return _written(spark, digest.unseen(null_safe_silver(b), active, delivered), latest_run(b))
+
+
+def _written(spark: SparkSession, texts: DataFrame, run_id: int) -> DataFrame:
+    """Texts per chat, written to the outbox of a run and read back."""
     out = texts.select("chat_id", "text", F.lit(PARSE_MODE).alias("parse_mode"), F.lit(run_id).alias("run_id"))
     store = LayerStore(spark, new_work_dir(spark, "outbox"))
     store.write_runs(out, "outbox")

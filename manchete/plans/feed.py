@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.functions.text import fold_name
 from manchete.operators import ingest
-from manchete.session import configure, new_work_dir, read_table
+from manchete.session import configure, new_work_dir, read_table, stored
 from manchete.sources.tables import LayerStore
 
 # An article is late when published more than this many days before its fetch.
@@ -26,35 +25,46 @@ def explode_feed_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Validate every landed article, write bronze and rejects one partition per run, read bronze back."""
-    resp = responses(spark, folder)
-    # Both tables come from one parse: the validated rows are kept (spilling
-    # to disk when large) for the two writes, then released.
-    validated = ingest.validate(resp).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(ingest.elements(responses(spark, folder)), "elements")
     store = LayerStore(spark, new_work_dir(spark, "ingest"))
-    try:
-        store.write_runs(ingest.bronze_rows(validated), "bronze")
-        store.write_runs(ingest.rejects(resp, validated), "rejects")
-    finally:
-        validated.unpersist()
+    store.write_runs(ingest.bronze_rows(ingest.number(rows)), "bronze")
+    store.write_runs(ingest.rejects(rows), "rejects")
     return store.read("bronze")
 
 
+def strict_ingest_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load only runs without any bad response or article; per run, what was written or the first fault.
+
+    Runs that fail still use up their ids, so bronze ids are those of the lenient ingest.
+    """
+    landed = responses(spark, folder)
+    rows = stored(ingest.elements(landed), "elements")
+    faults = ingest.first_faults(rows)
+    store = LayerStore(spark, new_work_dir(spark, "strict"))
+    sound = ingest.bronze_rows(ingest.number(rows)).join(faults.select("run_id"), "run_id", "left_anti")
+    store.write_runs(sound, "bronze")
+    written = store.read("bronze").groupBy("run_id").agg(F.count(F.lit(1)).alias("articles"))
+    runs = landed.select("run_id").distinct()
+    return runs.join(faults, "run_id", "left").join(written, "run_id", "left").select(
+        "run_id",
+        F.col("reason").isNull().alias("loaded"),
+        F.coalesce("articles", F.lit(0)).alias("articles"),
+        "response_id",
+        "pos",
+        "reason",
+    )
+
+
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejects table (bad responses and rejected articles) and read it back."""
-    resp = responses(spark, folder)
-    store = LayerStore(spark, new_work_dir(spark, "rejects"))
-    store.write_runs(ingest.rejects(resp, ingest.validate(resp)), "rejects")
+    store = LayerStore(configure(spark), new_work_dir(spark, "rejects"))
+    store.write_runs(ingest.rejects(ingest.elements(responses(spark, folder))), "rejects")
     return store.read("rejects").select("response_id", "pos", "reason", "raw")
 
 
 def rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Rejects per reason, and how many responses they come from."""
-    resp = responses(spark, folder)
-    return (
-        ingest.rejects(resp, ingest.validate(resp))
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("response_id").alias("responses"))
-    )
+    return ingest.count_rejects(ingest.rejects(ingest.elements(responses(spark, folder))), "reason")
 
 
 def response_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +96,7 @@ def feed_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_articles_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: accepted articles, those published over thirty days before their fetch, the oldest."""
-    acc = ingest.validate(responses(spark, folder)).where(F.col("reason").isNull())
+    acc = ingest.elements(responses(spark, folder)).where(F.col("reason").isNull())
     fetched = F.col("fetched_at").cast("timestamp_ntz")
     late = F.col("data_publicacao") < fetched - F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     return acc.groupBy("run_id").agg(

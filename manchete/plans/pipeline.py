@@ -9,15 +9,14 @@ readers of the outbox take only complete runs.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from manchete.operators import digest, gold, ingest, recipients, transport
 from manchete.operators.dedup import dedup_keep_first, new_rows_anti_join
 from manchete.plans.layers import term_rules
-from manchete.schemas import PARSE_MODE
-from manchete.session import configure, new_work_dir, read_table
+from manchete.schemas import ARTICLE_COLUMNS, PARSE_MODE
+from manchete.session import configure, new_work_dir, read_table, stored
 from manchete.sources.tables import LayerStore
 
 
@@ -34,13 +33,10 @@ def run_pipeline(
     if run_id is None:
         return None
     base = store.read("run_log").where(F.col("run_id") < first_run).agg(F.max("last_seq")).first()[0] or 0
-    validated = ingest.validate(responses, id_base=base).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_runs(ingest.bronze_rows(validated), "bronze")
-        store.write_runs(ingest.rejects(responses, validated), "rejects")
-        offered = base + validated.count()
-    finally:
-        validated.unpersist()
+    rows = stored(ingest.elements(responses), "elements")
+    store.write_runs(ingest.bronze_rows(ingest.number(rows, base)), "bronze")
+    store.write_runs(ingest.rejects(rows), "rejects")
+    offered = base + rows.where(F.col("pos").isNotNull()).count()
     taken = store.read("bronze").where(F.col("run_id").between(first_run, run_id))
     earlier = store.read("silver").where(F.col("run_id") < first_run)
     store.write_runs(new_rows_anti_join(dedup_keep_first(taken), earlier, nulls_equal=True), "silver")
@@ -123,3 +119,63 @@ def fetch_requests(spark: SparkSession, requests: DataFrame, get, landing: str,
     """
     transport.fetch(requests, get, parallelism).write.mode("append").parquet(landing)
     return spark.read.schema(transport.FETCH_RESULT).parquet(landing)
+
+
+def recover_failed_fetches(
+    store: LayerStore, requests: DataFrame, responses: DataFrame, get, landing: str, parallelism: int = 8
+) -> DataFrame:
+    """Call the search service again for requests without a usable response, and add the articles to bronze.
+
+    ``responses`` are those that bronze was made from; new ids continue after theirs.  Returns the
+    added rows with their ``request_id``.
+    """
+    usable = stored(
+        ingest.parse_responses(responses).where(F.col("usable")).select("request_id", "n_articles"), "usable"
+    )
+    last_id = usable.agg(F.sum("n_articles")).first()[0] or 0
+    unanswered = requests.join(usable.select("request_id"), "request_id", "left_anti")
+    rows = stored(ingest.elements(fetch_requests(store.spark, unanswered, get, landing, parallelism)), "elements")
+    numbered = ingest.number(rows, last_id).where(F.col("reason").isNull())
+    added = stored(
+        numbered.select(
+            # A fetched response has its request's id.
+            "id", F.col("response_id").alias("request_id"), *ARTICLE_COLUMNS, "run_id"
+        ),
+        "recovered",
+    )
+    store.append(added, "bronze")
+    store.append(ingest.rejects(rows), "rejects")
+    return added
+
+
+def resume_delivery(
+    store: LayerStore, silver: DataFrame, people: DataFrame, log: DataFrame, send, parallelism: int = 8
+) -> DataFrame:
+    """Send the current digest to the active recipients whom the latest run in ``log`` did not reach.
+
+    ``log`` is the delivery log so far; attempts made here go to the log of ``store``, which counts
+    as well, so a second call sends only what is still undelivered.  Returns the messages sent.
+    """
+    answers = log.select("run_id", "chat_id", "status_code").unionByName(
+        store.read("delivery_log").select("run_id", "chat_id", "status_code")
+    )
+    run_id = answers.agg(F.max("run_id")).first()[0]
+    ok = F.coalesce(F.col("status_code") == transport.STATUS_OK, F.lit(False))
+    tried = answers.where(F.col("run_id") == F.lit(run_id)).groupBy("chat_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(ok).alias("delivered")
+    )
+    outbox = digest.address(digest.digest_text(silver), recipients.active_recipients(people), PARSE_MODE)
+    missed = outbox.join(tried, "chat_id", "left").where(
+        F.lit(run_id is not None) & ~F.coalesce("delivered", F.lit(False))
+    )
+    # Written first: the messages stay the same while the log grows.
+    messages = stored(
+        missed.select(
+            F.lit(run_id).cast("long").alias("run_id"), "chat_id", "text", "parse_mode",
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        ),
+        "resumed",
+    )
+    if run_id is not None:
+        store.append(transport.with_run(transport.deliver(messages, send, parallelism), run_id), "delivery_log")
+    return messages

@@ -37,6 +37,9 @@ BATCH_LOG = StructType(
 TABLES: dict[str, StructType] = {
     "bronze": schemas.BRONZE,
     "rejects": schemas.REJECTS,
+    "reject_counts": StructType(
+        [StructField("run_id", LongType()), StructField("reason", StringType()), StructField("n", LongType()), StructField("responses", LongType())]
+    ),
     "silver": StructType(schemas.ARTICLE_FIELDS + [StructField("run_id", LongType())]),
     "gold_sources": StructType([StructField("fonte", StringType()), StructField("qtd", LongType())]),
     "gold_terms": StructType([StructField("termo", StringType()), StructField("qtd", LongType())]),

@@ -30,7 +30,7 @@ def test_text_after_the_object_is_not_json(spark):
 
 def test_time_with_a_line_feed_is_rejected(spark):
     body = json.dumps({"articles": [_article("2025-07-01T10:00:00Z"), _article("2025-07-01T10:00:00Z\n"), _article("2025-07-01 10:00:00\n")]})
-    found = ingest.validate(_responses(spark, [body])).orderBy("pos").collect()
+    found = ingest.number(ingest.elements(_responses(spark, [body]))).orderBy("pos").collect()
     assert [r.reason for r in found] == [None, "bad_timestamp", "bad_timestamp"]
 
 

@@ -102,7 +102,7 @@ def test_bronze_and_rejects_match_python(spark, request, name):
 
 def test_every_element_is_ingested_or_rejected(spark, odd):
     resp = feed.responses(spark, odd)
-    validated = ingest.validate(resp)
+    validated = ingest.number(ingest.elements(resp)).where("pos IS NOT NULL")
     total = ingest.parse_responses(resp).agg({"n_articles": "sum"}).first()[0]
     assert validated.count() == total
     assert validated.select("id").distinct().count() == total
@@ -125,7 +125,7 @@ def test_made_up_bodies(spark):
     df = spark.createDataFrame(
         [(i, 1, 1, 200, b) for i, b in bodies], "response_id long, run_id long, request_id long, http_status int, body string"
     ).withColumn("fetched_at", F.current_timestamp())
-    v = ingest.validate(df)
+    v = ingest.number(ingest.elements(df))
     got = {(r.response_id, r.pos): (r.id, r.reason) for r in v.collect()}
     assert got == {
         (1, 0): (1, None),
@@ -134,11 +134,12 @@ def test_made_up_bodies(spark):
         (2, 2): (4, "missing:description"),
         (3, 0): (5, "missing:source.name"),
         (4, 0): (6, "bad_timestamp"),
+        **{(i, None): (None, "bad_response") for i in (5, 6, 7)},
     }
     row = ingest.bronze_rows(v).first()
     assert row.data_publicacao == datetime(2025, 7, 1, 14, 0)
     assert row.conteudo_completo == "Conteúdo não disponível"
-    bad = {r.response_id for r in ingest.rejects(df, v).where("reason = 'bad_response'").collect()}
+    bad = {r.response_id for r in ingest.rejects(v).where("reason = 'bad_response'").collect()}
     assert bad == {5, 6, 7}
 
 

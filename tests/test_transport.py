@@ -69,6 +69,6 @@ def test_fetched_responses_land_and_ingest(spark):
     landing = tempfile.mkdtemp(prefix="fetch-test-") + "/responses"
     landed = pipeline.fetch_requests(spark, requests, _get, landing, parallelism=2)
     assert sorted((r.response_id, r.run_id, r.http_status) for r in landed.collect()) == [(1, 7, 200), (2, 7, 500), (3, 8, 200)]
-    bronze = ingest.bronze_rows(ingest.validate(landed)).collect()
+    bronze = ingest.bronze_rows(ingest.number(ingest.elements(landed))).collect()
     assert sorted(r.titulo for r in bronze) == ["Notícia ia", "Notícia nuvem"]
     assert sorted(r.id for r in bronze) == [1, 2]
