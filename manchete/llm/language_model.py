@@ -2,12 +2,13 @@
 
 Each context is a restaurant in which the words after it are seated at tables; every table sends
 one customer to the restaurant that all contexts share, whose own parent is uniform.  Contexts are
-the previous words, hashed to a fixed number of restaurants, so frequent words have theirs
-almost to themselves.  Gibbs sweeps reseat all customers of a word at once given everyone else,
-and the probabilities of several sweeps are averaged.
+the previous words, each with a restaurant of its own.  Gibbs sweeps reseat all customers of a word
+at once given everyone else, and the probabilities of several sweeps are averaged.
 
 Documents are read in blocks.  A block sends each distinct pair of context and word once, with its
-count, to the part that owns the word, and gets the pair's probability back.
+count, to the part that owns the word, and gets the pair's probability back.  A context's words lie
+in many parts, so each part also owns a range of contexts: it adds up the customers and tables that
+all parts have there and tells each of them the sums.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from manchete.llm import words
 from manchete.llm.groups import by_group, consecutive
 from manchete.llm.storage import prepare, shuffle_partitions, store
 
-CONTEXTS = 1024
 BLOCK_TOKENS = 1_500_000
 SWEEPS, SAMPLES = 2, 3
 #: How readily a context and the shared restaurant open tables, however few words they hold.
@@ -35,33 +35,58 @@ STRENGTH = 1.0
 _START, _END = (xxhash.xxh3_64_intdigest(x) for x in (b"  ", b" "))
 _BLOCK = pa.schema(
     [("part", pa.int64()), ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
-     ("words", pa.binary()), ("pairs", pa.binary()), ("contexts", pa.binary()), ("counts", pa.binary())]
+     ("words", pa.binary()), ("pairs", pa.binary()), ("contexts", pa.binary()), ("places", pa.binary()), ("counts", pa.binary())]
 )
-_BLOCK_SQL = "part long, block long, doc_ids array<long>, held_out array<boolean>, words binary, pairs binary, contexts binary, counts binary"
+_BLOCK_SQL = "part long, block long, doc_ids array<long>, held_out array<boolean>, words binary, pairs binary, contexts binary, places binary, counts binary"
+
+
+def _pack(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """The lowest bytes of all numbers, then the next ones: of small numbers, only the first compress badly."""
+    return numbers.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def _unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def _steps(numbers: np.ndarray) -> bytes:
+    """Numbers that mostly rise, as the steps between them."""
+    return _pack(np.diff(numbers, prepend=0))
+
+
+def _from_steps(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(steps), dtype=np.uint32)
+
+
+def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part's stretch of the sorted hashes starts, and the end of the last."""
+    starts = np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)], np.uint64))
+    return np.append(starts, len(hashes))
 
 
 def _summarise(block: int, parts: int, rows: list[tuple]) -> pa.RecordBatch:
     """A block's distinct pairs, dealt to the parts that own their words, and its documents as pair numbers."""
     doc_ids, learn, hashes = zip(*rows)
     lengths = np.array([len(x) for x in hashes])
-    tokens = np.concatenate(hashes)
-    before = np.concatenate([[np.uint64(_START)], tokens[:-1]])
-    before[np.cumsum(lengths)[:-1]] = _START
-    known, word = np.unique(tokens, return_inverse=True)
-    pairs, pair = np.unique(word * CONTEXTS + (before % np.uint64(CONTEXTS)).astype(np.int64), return_inverse=True)
-    counts = np.bincount(pair[np.repeat(np.array(learn, bool), lengths)], minlength=len(pairs)).astype("<u4")
-    per_word = np.bincount(pairs // CONTEXTS, minlength=len(known)).astype("<u2")
-    contexts = (pairs % CONTEXTS).astype("<u2")
+    known, word = np.unique(np.concatenate(hashes), return_inverse=True)
+    # The start of a document is numbered after all words.
+    contexts = np.append(known, np.uint64(_START))
+    before = np.append(len(known), word[:-1])
+    before[np.cumsum(lengths)[:-1]] = len(known)
+    pairs, pair = np.unique(word * len(contexts) + before, return_inverse=True)
+    counts = np.bincount(pair[np.repeat(np.array(learn, bool), lengths)], minlength=len(pairs))
+    per_word = np.bincount(pairs // len(contexts), minlength=len(known)).astype("<u4")
+    context = pairs % len(contexts)
     # Parts are ranges of the hash, so each owns a stretch of the sorted words and of their pairs.
-    cuts = np.array([(i << 64) // parts for i in range(parts)] + [(1 << 64) - 1], np.uint64)
-    ends = np.searchsorted(known, cuts)
-    ends[-1] = len(known)
+    ends = _ranges(known, parts)
     pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
-    out = [(-1, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), pair.astype("<u4").tobytes(), None, None)]
+    out = [(-1, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), _pack(pair), None, None, None)]
     for i in range(parts):
         w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
         if w.start < w.stop:
-            out.append((i, block, None, None, known[w].tobytes(), per_word[w].tobytes(), contexts[p].tobytes(), counts[p].tobytes()))
+            named, place = np.unique(context[p], return_inverse=True)
+            pairs_of = per_word[w].tobytes(), contexts[named].tobytes(), _steps(place), _pack(counts[p])
+            out.append((i, block, None, None, known[w].tobytes(), *pairs_of))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _BLOCK)], schema=_BLOCK)
 
 
@@ -84,25 +109,39 @@ def _blocks(parts: int):
 
 
 class Part:
-    """The words that one part owns, with the contexts that hold them."""
-
-    def __init__(self, row: dict):
-        found = np.frombuffer(row["words"], "<u8")
-        self.contexts = np.frombuffer(row["contexts"], "<u2").astype(np.int64)
-        counts = np.frombuffer(row["counts"], "<u4")
-        self.words, which = np.unique(found, return_inverse=True)
-        keys = np.repeat(which, np.frombuffer(row["pairs"], "<u2")) * CONTEXTS + self.contexts
-        keys, self.asked = np.unique(keys, return_inverse=True)
-        self.asked_words = which
-        self.word, self.context = keys // CONTEXTS, keys % CONTEXTS
-        self.count = np.bincount(self.asked, weights=counts, minlength=len(keys)).astype(np.int64)
-        self.word_count = np.bincount(self.word, weights=self.count, minlength=len(self.words)).astype(np.int64)
+    """The words that one part owns, with the contexts that hold them.
 
-    def by_context(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.context, weights=values, minlength=CONTEXTS)
+    ``rows`` are the part's own (``owner`` below 0), then the sums for its contexts, by their owner.
+    """
 
-    def by_word(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.word, weights=values, minlength=len(self.words))
+    def __init__(self, rows: list[dict]):
+        self.row = {name: value for row in rows if row["owner"] < 0 for name, value in row.items() if value is not None}
+        self.sums = [row for row in rows if row["owner"] >= 0]
+        per_word = np.frombuffer(self.row["words"], "<u4")
+        self.word, self.context = np.repeat(np.arange(len(per_word)), per_word), _from_steps(self.row["pairs"])
+        self.count = _unpack(self.row["counts"], "<i8")
+        self.word_count = np.bincount(self.word, weights=self.count).astype(np.int64)
+        self.context_customers, self.context_tables = (np.frombuffer(b"".join(x[name] for x in self.sums), "<i8") for name in ("customers", "tables"))
+        # At first, one table for each word of a context.
+        seats = (self.row.get("seats"), self.count), (self.row.get("common"), self.word_count)
+        self.tables, self.common = (np.minimum(count, 1) if kept is None else _unpack(kept, "<i8") for kept, count in seats)
+
+    def guests(self) -> np.ndarray:
+        """Customers whom the tables of each word send to the common restaurant."""
+        return np.bincount(self.word, weights=self.tables).astype(np.int64)
+
+    def totals(self) -> list[float]:
+        guests = self.guests()
+        times = [(x == n).sum() for x in (self.count, guests) for n in (1, 2)]
+        return [float(x) for x in (self.count.sum(), (self.word_count > 0).sum(), guests.sum(), self.common.sum(), *times)]
+
+    def by_context(self, contexts: np.ndarray, ends: np.ndarray) -> list[dict]:
+        """The part's customers and tables in each context, one row for each owner of contexts."""
+        columns = {"contexts": contexts.astype("<u8")}
+        for name, values in (("customers", self.count), ("tables", self.tables)):
+            columns[name] = np.bincount(self.context, weights=values, minlength=len(contexts)).astype("<i8")
+        bounds = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        return [{"part": self.row["part"], "owner": i} | {name: x[a:b].tobytes() for name, x in columns.items()} for i, a, b in bounds]
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -123,100 +162,122 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np
 
 
 class Restaurants:
-    """What the parts share: customers and tables of each context, sizes of the common restaurant, discounts."""
+    """What all parts share: sizes of the common restaurant, and discounts."""
 
-    def __init__(self, totals: np.ndarray, discounts: tuple[float, float] | None = None):
-        self.customers, self.tables = totals[:CONTEXTS], totals[CONTEXTS : 2 * CONTEXTS]
-        self.tokens, self.vocabulary, self.common, self.common_tables, *ones = totals[2 * CONTEXTS :]
+    def __init__(self, totals: list[float], discounts: tuple[float, float] | None = None):
+        self.tokens, self.vocabulary, self.common, self.common_tables, *ones = totals
         # Words and pairs seen once, against those seen twice, tell how much to keep for new ones.
         share = lambda once, twice: min(max(once / (once + 2 * twice), 0.05), 0.95) if once else 0.5
         self.discounts = discounts or (share(*ones[:2]), share(*ones[2:]))
+        self.new = (STRENGTH + self.discounts[1] * self.common_tables) / (self.vocabulary + 1)
 
-    def shared(self, guests: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        """Probabilities of words in the restaurant that all contexts share."""
-        new = (STRENGTH + self.discounts[1] * self.common_tables) / (self.vocabulary + 1)
-        return (guests - self.discounts[1] * tables + new) / (STRENGTH + self.common)
+    def passed(self, part: Part) -> np.ndarray:
+        """For each pair, the weight of a new table: what its context passes on, times the word's common probability."""
+        chance = (part.guests() - self.discounts[1] * part.common + self.new) / (STRENGTH + self.common)
+        return (STRENGTH + self.discounts[0] * part.context_tables)[part.context] * chance[part.word]
 
-    def sweep(self, part: Part, tables: np.ndarray, common: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    def sweep(self, part: Part, random: np.random.Generator) -> None:
         """Reseat a part's words in all contexts, then the customers whom their tables send on."""
-        chance = self.shared(part.by_word(tables), common)
-        opening = (STRENGTH + self.discounts[0] * self.tables)[part.context] * chance[part.word]
-        tables = seat(part.count, opening, self.discounts[0], random)
-        guests = part.by_word(tables).astype(np.int64)
-        new = (STRENGTH + self.discounts[1] * self.common_tables) / (self.vocabulary + 1)
-        return tables, seat(guests, np.full(len(guests), new), self.discounts[1], random)
-
-    def predict(self, part: Part, tables: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """Probability of each pair's word in its context."""
-        own = part.count - self.discounts[0] * tables
-        passed = (STRENGTH + self.discounts[0] * self.tables)[part.context] * self.shared(part.by_word(tables), common)[part.word]
-        return (own + passed) / (STRENGTH + self.customers)[part.context]
-
+        part.tables = seat(part.count, self.passed(part), self.discounts[0], random)
+        guests = part.guests()
+        part.common = seat(guests, np.full(len(guests), self.new), self.discounts[1], random)
 
-def _totals(part: Part, tables: np.ndarray, common: np.ndarray) -> np.ndarray:
-    guests = part.by_word(tables)
-    times = [(x == n).sum() for x in (part.count, guests) for n in (1, 2)]
-    single = [part.count.sum(), (part.word_count > 0).sum(), guests.sum(), common.sum(), *times]
-    return np.concatenate([part.by_context(part.count), part.by_context(tables), single])
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join what all blocks ask of a part to one row, with its first totals: one table for each word of a context."""
-    for group in consecutive(batches, ["part"]):
-        columns = {name: b"".join(group.column(name).to_pylist()) for name in ("words", "pairs", "contexts", "counts")}
-        part = Part(columns)
-        totals = _totals(part, np.minimum(part.count, 1), np.minimum(part.word_count, 1))
-        sizes = [len(x) // 8 for x in group.column("words").to_pylist()]
-        row = {"part": group.column("part")[0].as_py(), "blocks": group.column("block").to_pylist(), "sizes": sizes, "totals": totals.tolist()}
-        yield pa.RecordBatch.from_pylist([row | columns], schema=_PART)
+    def predict(self, part: Part) -> np.ndarray:
+        """Probability of each pair's word in its context."""
+        own = part.count - self.discounts[0] * part.tables
+        return (own + self.passed(part)) / (STRENGTH + part.context_customers)[part.context]
 
 
-_PART = pa.schema(
-    [("part", pa.int64()), ("blocks", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("totals", pa.list_(pa.float64()))]
-    + [(name, pa.binary()) for name in ("words", "pairs", "contexts", "counts")]
+_SUMS = [("part", pa.int64()), ("owner", pa.int64()), ("contexts", pa.binary()), ("customers", pa.binary()), ("tables", pa.binary())]
+_SUMS_SQL = "part long, owner long, contexts binary, customers binary, tables binary"
+_ASKED = ("blocks", "sizes", "asked", "asked_words", "asked_pairs")
+_MODEL = pa.schema(
+    [*_SUMS, ("totals", pa.list_(pa.float64())), ("blocks", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
+    + [(name, pa.binary()) for name in ("words", "pairs", "counts", "asked", "asked_words", "asked_pairs")]
 )
-_PART_SQL = "part long, blocks array<long>, sizes array<long>, totals array<double>, words binary, pairs binary, contexts binary, counts binary"
-
-
-def _start(row: dict, restaurants: Restaurants, sweeps: int):
-    """A part after its first sweeps; the same each time, as a part's random numbers follow from its number."""
-    part, random = Part(row), np.random.default_rng(row["part"])
-    tables, common = np.minimum(part.count, 1), np.minimum(part.word_count, 1)
-    for _ in range(sweeps):
-        tables, common = restaurants.sweep(part, tables, common, random)
-    return part, tables, common, random
-
-
-def _added(totals):
-    """One row for each task: the sum of what ``totals`` gives for the task's parts."""
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [totals(row) for batch in batches for row in batch.to_pylist()]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array([np.sum(rows, axis=0).tolist()], pa.list_(pa.float64()))], names=["totals"])
-
-    return added
+_MODEL_SQL = (
+    f"{_SUMS_SQL}, totals array<double>, blocks array<long>, sizes array<long>, "
+    "words binary, pairs binary, counts binary, asked binary, asked_words binary, asked_pairs binary"
+)
+_SEATED = pa.schema([*_SUMS, ("totals", pa.list_(pa.float64())), ("seats", pa.binary()), ("common", pa.binary())])
+_SEATED_SQL = f"{_SUMS_SQL}, totals array<double>, seats binary, common binary"
+
+
+def _gather(parts: int):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join what all blocks ask of a part to one row, and tell the owners of its contexts what it has there."""
+        for group in consecutive(batches, ["part"]):
+            joined = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+            words, word = np.unique(joined("words", "<u8"), return_inverse=True)
+            contexts, name = np.unique(joined("contexts", "<u8"), return_inverse=True)
+            starts = np.cumsum([0, *(len(x) // 8 for x in group.column("contexts").to_pylist())])
+            context = name[np.concatenate([_from_steps(x) + start for x, start in zip(group.column("places").to_pylist(), starts)])]
+            counts = np.concatenate([_unpack(x) for x in group.column("counts").to_pylist()])
+            per_word = joined("pairs", "<u4")
+            pairs, asked = np.unique(np.repeat(word, per_word) * len(contexts) + context, return_inverse=True)
+            row = {
+                "part": group.column("part")[0].as_py(), "owner": -2, "blocks": group.column("block").to_pylist(),
+                "sizes": [len(x) // 8 for x in group.column("words").to_pylist()],
+                "words": np.bincount(pairs // len(contexts), minlength=len(words)).astype("<u4").tobytes(), "pairs": _steps(pairs % len(contexts)),
+                "counts": _pack(np.bincount(asked, weights=counts), "<i8"),
+                "asked": _steps(asked), "asked_words": _steps(word), "asked_pairs": per_word.tobytes(),
+            }
+            part = Part([row])
+            rows = [row | {"totals": part.totals()}, *part.by_context(contexts, _ranges(contexts, parts))]
+            yield pa.RecordBatch.from_pylist(rows, schema=_MODEL)
+
+    return gather
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """To each part, the customers and tables that all parts have in the contexts it named, and short names for these."""
+    for group in consecutive(batches, ["owner"]):
+        joined = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+        _, place = np.unique(joined("contexts", "<u8"), return_inverse=True)
+        sums = [np.bincount(place, weights=joined(name, "<i8")).astype("<i8")[place] for name in ("customers", "tables")]
+        ends = np.cumsum([0, *(len(x) // 8 for x in group.column("contexts").to_pylist())])
+        cut = [[x[a:b].tobytes() for a, b in zip(ends, ends[1:])] for x in (place.astype("<u8"), *sums)]
+        columns = [group.column("part").to_pylist(), group.column("owner").to_pylist(), *cut]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, _SUMS)], schema=pa.schema(_SUMS))
+
+
+def _reseat(restaurants: Restaurants):
+    def reseat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each part's tables after its first sweeps, and what its contexts have then."""
+        for group in consecutive(batches, ["part"]):
+            part = Part(group.to_pylist())
+            random = np.random.default_rng([part.row["part"], 0])
+            for _ in range(SWEEPS):
+                restaurants.sweep(part, random)
+            row = {"part": part.row["part"], "owner": -1, "totals": part.totals()}
+            row |= {"seats": _pack(part.tables, "<i8"), "common": _pack(part.common, "<i8")}
+            contexts = [np.frombuffer(x["contexts"], "<u8") for x in part.sums]
+            ends = np.zeros(part.sums[-1]["owner"] + 2, np.int64)
+            ends[[x["owner"] + 1 for x in part.sums]] = [len(x) for x in contexts]
+            yield pa.RecordBatch.from_pylist([row, *part.by_context(np.concatenate(contexts), np.cumsum(ends))], schema=_SEATED)
+
+    return reseat
 
 
 def _answers(restaurants: Restaurants):
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """To each block, the probability of every pair it asked for, and how often each of its words was learned."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                part, tables, common, random = _start(row, restaurants, SWEEPS)
-                chance = restaurants.predict(part, tables, common)
-                for _ in range(SAMPLES - 1):
-                    tables, common = restaurants.sweep(part, tables, common, random)
-                    chance += restaurants.predict(part, tables, common)
-                scores = np.log10(chance / SAMPLES).astype("<f4")[part.asked]
-                known = part.word_count.astype("<u4")[part.asked_words]
-                per_word = np.frombuffer(row["pairs"], "<u2")
-                ends = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(int)
-                pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
-                for i, block in enumerate(row["blocks"]):
-                    w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
-                    out = (row["part"], block, None, None, known[w].tobytes(), per_word[w].tobytes(), scores[p].tobytes(), None)
-                    yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(out, _BLOCK)], schema=_BLOCK)
+        for group in consecutive(batches, ["part"]):
+            part = Part(group.to_pylist())
+            row, random = part.row, np.random.default_rng([part.row["part"], 1])
+            chance = restaurants.predict(part)
+            for _ in range(SAMPLES - 1):
+                restaurants.sweep(part, random)
+                chance += restaurants.predict(part)
+            scores = np.log10(chance / SAMPLES).astype("<f4")[_from_steps(row["asked"])]
+            known = part.word_count.astype("<u4")[_from_steps(row["asked_words"])]
+            per_word = np.frombuffer(row["asked_pairs"], "<u4")
+            ends = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(int)
+            pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
+            for i, block in enumerate(row["blocks"]):
+                w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
+                out = (row["part"], block, None, None, known[w].tobytes(), per_word[w].tobytes(), scores[p].tobytes(), None, None)
+                yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(out, _BLOCK)], schema=_BLOCK)
 
     return answers
 
@@ -230,8 +291,8 @@ def _scores(tokens: int, vocabulary: int):
         for group in consecutive(batches, ["block"]):
             first, answers = group.slice(0, 1).to_pylist()[0], group.slice(1)
             joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-            lengths, pair = np.frombuffer(first["words"], "<u4").astype(np.int64), np.frombuffer(first["pairs"], "<u4")
-            known = np.repeat(joined("words", "<u4"), joined("pairs", "<u2"))[pair].astype(float)
+            lengths, pair = np.frombuffer(first["words"], "<u4").astype(np.int64), _unpack(first["pairs"])
+            known = np.repeat(joined("words", "<u4"), joined("pairs", "<u4"))[pair].astype(float)
             starts = np.cumsum(lengths) - lengths
             base = np.log10((known + 1) / (tokens + vocabulary + 1))
             columns = [
@@ -244,11 +305,16 @@ def _scores(tokens: int, vocabulary: int):
     return scores
 
 
-def _sum_totals(parts: DataFrame, totals) -> np.ndarray:
-    """The totals of all parts; how many values they have is fixed by the number of contexts."""
-    sums = parts.mapInArrow(_added(totals), "totals array<double>").select(F.posexplode("totals").alias("place", "value"))
-    rows = sums.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place")
-    return np.array([row["value"] for row in rows.collect()])
+def _sum_totals(parts: DataFrame) -> list[float]:
+    """The totals of all parts, a few numbers each."""
+    rows = parts.where("owner < 0").select(F.posexplode("totals").alias("place", "value"))
+    return [row["value"] for row in rows.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").collect()]
+
+
+def _with_sums(own: DataFrame, told: DataFrame) -> DataFrame:
+    """The parts' own rows, and the sums over what they ``told`` the owners of their contexts."""
+    told = told.where("owner >= 0").select(*(name for name, _ in _SUMS))
+    return own.unionByName(by_group(told, ["owner"], _add, _SUMS_SQL, ("part",)), allowMissingColumns=True)
 
 
 def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
@@ -262,13 +328,16 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    blocks = store(docs.mapInArrow(_blocks(shuffle_partitions(spark)), _BLOCK_SQL), "blocks")
-    parts = store(by_group(blocks.where("part >= 0").drop("doc_ids", "held_out"), ["part"], _gather, _PART_SQL, ("block",)), "model")
-    first = _sum_totals(parts.select("totals"), lambda row: row["totals"])
-    if not len(first):
+    parts = shuffle_partitions(spark)
+    blocks = store(docs.mapInArrow(_blocks(parts), _BLOCK_SQL), "blocks")
+    model = store(by_group(blocks.where("part >= 0").drop("doc_ids", "held_out"), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
+    first = _sum_totals(model)
+    if not first:
         return spark.createDataFrame([], _SCORED)
-    start = Restaurants(first)
-    seated = Restaurants(_sum_totals(parts, lambda row: _totals(*_start(row, start, SWEEPS)[:3])), start.discounts)
-    answers = parts.mapInArrow(_answers(seated), _BLOCK_SQL)
+    own, start = model.where("owner < 0").drop("totals"), Restaurants(first)
+    seated = store(by_group(_with_sums(own.drop(*_ASKED), model), ["part"], _reseat(start), _SEATED_SQL, ("owner",)), "seated")
+    after = Restaurants(_sum_totals(seated), start.discounts)
+    own = own.unionByName(seated.where("owner < 0").drop("totals"), allowMissingColumns=True)
+    answers = by_group(_with_sums(own, seated), ["part"], _answers(after), _BLOCK_SQL, ("owner",))
     rows = blocks.where("part < 0").unionAll(answers)
-    return by_group(rows, ["block"], _scores(int(seated.tokens), int(seated.vocabulary)), _SCORED, ("part",))
+    return by_group(rows, ["block"], _scores(int(after.tokens), int(after.vocabulary)), _SCORED, ("part",))

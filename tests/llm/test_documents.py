@@ -204,6 +204,14 @@ def test_language_model(spark, documents, nothing):
     assert language_model.score_documents(nothing, F.lit(True)).count() == 0
 
 
+def test_each_previous_word_is_a_context_of_its_own(spark):
+    """Thousands of words, each always followed by the same one: only the first word of a text is in doubt."""
+    n = 4000
+    docs = spark.createDataFrame([(i, f"a{i % n} b{i % n}") for i in range(7 * n)], "doc_id long, text string")
+    found = language_model.score_documents(docs, F.col("doc_id") >= n).where("held_out").agg(F.avg("score"), F.count("score")).first()
+    assert found[1] == n and found[0] > -math.log10(n) - 0.4
+
+
 def test_token_files_round_trip(documents, nothing, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     encoder, start = Tokenizer.from_file(path), 0
