@@ -46,12 +46,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
         images = _FACTORS[:, None] * values[None, i : i + _SLICE]
         np.minimum(low, images.min(axis=1), out=low)
         np.maximum(high, images.max(axis=1), out=high)
-    return np.concatenate([low, high])
+    # Shifted by one, so that a function's two values fall into different bands.
+    return np.concatenate([low, np.roll(high, 1)])
 
 
 def bands(signature: np.ndarray) -> np.ndarray:
     """One 64-bit key per band of the signature."""
-    # A function's two values fall into different bands.
     rows = signature.reshape(BAND_VALUES, BANDS).astype(np.uint64)
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in rows:

@@ -61,6 +61,13 @@ def test_signature_estimates_similarity():
     assert abs(share - len(np.intersect1d(a, b)) / len(np.union1d(a, b))) < 0.1
 
 
+def test_short_texts_at_the_threshold_share_a_band():
+    """Texts of seven and eight words that have three of four shingles in common."""
+    sets = np.random.default_rng(2).integers(0, (1 << 64) - 1, (20_000, 4), np.uint64)
+    keys = lambda shingles: near_duplicates.bands(near_duplicates.signature(shingles))
+    assert sum(not (keys(x) == keys(x[:3])).any() for x in sets) <= 8
+
+
 def test_mix_meets_targets(spark, nothing):
     rows = [(i, "w " * (1 + i % 7), ("a", "b", "c", None)[min(i % 10, 3)]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
