@@ -2,12 +2,15 @@
 
 A source's target is met with whole copies of each document first.  The rest is a sample of
 fixed size: documents are ranked by random odds over inclusion odds, and the lowest ranks are
-taken until the source's words are spent.  The cut is found from sums over narrow ranges of the
-rank, so no source is ever sorted as a whole.
+taken until the source's words are spent.  A document that no longer fits is passed over, and the
+later ones fill the gap.  Where this happens is found from sums over narrow ranges of the rank, so
+no source is ever sorted as a whole.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,9 +64,38 @@ def _expected(preference: str | None) -> Column:
     return ratio if preference is None else F.least(F.lit(float(MAX_COPIES)), ratio * F.col(preference) * F.col("scale"))
 
 
+def _fill(ranked: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Take each source's documents by rank from ``over`` on, up to the first that would overshoot its ``gap``.
+
+    Documents larger than the gap are left out.  Returns, for sources where any fits, ``its_source``,
+    ``over``, ``until`` (the rank of the first that overshoots; 2 if none does), ``largest`` (the gap so
+    far) and ``gap`` (what remains).
+    """
+    own, place = Window.partitionBy("source"), F.floor(F.col("rank") * _RANGES)
+    fitting = ranked.join(gaps, F.expr("source <=> its_source")).where("rank > over AND size <= gap").drop("its_source")
+    ranges = fitting.groupBy("source", place.alias("range")).agg(F.sum("size").alias("words"), F.max("gap").alias("gap"))
+    before = F.sum("words").over(own.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    last = ranges.withColumn("before", before).where("before <= gap").groupBy(F.col("source").alias("its_source"))
+    last = last.agg(F.max(F.struct("range", "before")).alias("last")).select("its_source", "last.*")
+    edge = fitting.join(last, F.expr("source <=> its_source") & (place == F.col("range")))
+    edge = edge.withColumn("after", F.col("before") + F.sum("size").over(own.orderBy("rank")))
+    fits = F.col("after") <= F.col("gap")
+    spent = F.coalesce(F.max(F.when(fits, F.col("after"))), F.max("before"))
+    return edge.groupBy(F.col("source").alias("its_source")).agg(
+        F.max("over").alias("over"), F.coalesce(F.min(F.when(~fits, F.col("rank"))), F.lit(2.0)).alias("until"),
+        F.max("gap").alias("largest"), (F.max("gap") - spent).alias("gap"),
+    )
+
+
+def _sampled(rank: Column) -> Column:
+    """Whether a document lies in one of its source's ``spans`` of ranks and is small enough for it."""
+    inside = lambda span: (rank > span["over"]) & (rank < span["until"]) & (F.col("size") <= span["largest"])
+    return F.coalesce(F.exists("spans", inside), F.lit(False))
+
+
 def plan_mix(sizes: DataFrame, weigh=repeating_weights, preference: str | None = None, seed: int = 0) -> DataFrame:
-    """Per source: ``source_size``, ``target``, ``cut`` (the last rank that the sample takes)
-    and ``closing`` (the rank of one more document that brings it nearer to its target).
+    """Per source: ``source_size``, ``target``, ``spans`` (the ranks that the sample takes, and the
+    largest size in each) and ``closing`` (the rank of one more document that brings it nearer to its target).
 
     ``sizes`` has ``doc_id``, ``source``, ``size`` and the ``preference`` column, if one is named
     (positive; its documents are taken in proportion to it, up to MAX_COPIES).  ``weigh`` adds the
@@ -76,26 +108,23 @@ def plan_mix(sizes: DataFrame, weigh=repeating_weights, preference: str | None =
     keyed = sources.withColumnRenamed("source", "its_source")
     ranked = sizes.join(keyed, chosen).withColumn("copies", _expected(preference))
     ranked = ranked.select("source", "target", "size", F.floor("copies").alias("whole"), _rank(F.col("copies"), _random(seed)).alias("rank"))
-    ranges = ranked.groupBy("source", F.floor(F.col("rank") * _RANGES).alias("range")).agg(
-        F.sum("size").alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"), F.max("target").alias("target")
-    )
-    own = Window.partitionBy("source")
-    ranges = ranges.withColumn("budget", F.col("target") - F.sum("certain").over(own)).withColumn(
-        "before", F.sum("words").over(own.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")
+    budget = F.max("target") - F.sum(F.col("size") * F.col("whole"))
+    budgets = store(ranked.groupBy(F.col("source").alias("its_source")).agg(budget.alias("gap")), "budgets")
+    # A rank of 1 has no share of a copy left to draw.
+    ranked = ranked.where("rank < 1").select("source", "size", "rank")
+    gaps, filled = budgets.withColumn("over", F.lit(-1.0)), []
+    while not filled or not gaps.isEmpty():
+        filled.append(store(_fill(ranked, gaps), "filled"))
+        gaps = filled[-1].where("until < 2 AND gap >= 1").select("its_source", F.col("until").alias("over"), "gap")
+    spans = reduce(DataFrame.unionAll, filled).groupBy(F.col("its_source").alias("source")).agg(
+        F.collect_list(F.struct("over", "until", "largest")).alias("spans"), F.min("gap").alias("left")
     )
-    last = ranges.where("before < budget").groupBy(F.col("source").alias("its_source")).agg(
-        F.max(F.struct("before", "range", "budget")).alias("last")
-    ).select("its_source", "last.*")
-    edge = ranked.join(last, chosen & (F.floor(F.col("rank") * _RANGES) == F.col("range")))
-    edge = edge.withColumn("after", F.col("before") + F.sum("size").over(own.orderBy("rank"))).where("after <= budget")
-    edge = edge.groupBy("source").agg(F.max(F.struct("rank", "after")).alias("in"))
-    cut = F.coalesce("in.rank", (F.col("range") - 0.5) / _RANGES)
-    cuts = last.join(edge, chosen, "left").select("its_source", cut.alias("cut"), (F.col("budget") - F.coalesce("in.after", "before")).alias("gap"))
-    # What the next document would overshoot, the document that fits the gap best closes.
+    cuts = budgets.join(spans, chosen, "left").select("its_source", "spans", F.coalesce("left", "gap").alias("gap"))
+    # Every document left is larger than the gap; the one that overshoots least may still come nearer.
     misfit = F.abs(F.col("size") - F.col("gap"))
-    closing = ranked.join(cuts, chosen).where((F.col("rank") > F.col("cut")) & (misfit < F.col("gap"))).groupBy("its_source")
+    closing = ranked.join(cuts, chosen).where(~_sampled(F.col("rank")) & (misfit < F.col("gap"))).groupBy("its_source")
     closing = closing.agg(F.min(F.struct(misfit, "rank")).getField("rank").alias("closing")).withColumnRenamed("its_source", "source")
-    cuts = cuts.join(closing, chosen, "left").select("its_source", "cut", "closing")
+    cuts = cuts.join(closing, chosen, "left").select("its_source", "spans", "closing")
     return store(sources.join(cuts, chosen, "left").drop("its_source"), "mix")
 
 
@@ -104,10 +133,10 @@ def add_copies(docs: DataFrame, plan: DataFrame, preference: str | None = None,
     plan = plan.withColumnRenamed("source", "its_source")
     copies = _expected(preference)
     rank = _rank(copies, _random(seed))
-    chosen = ((rank <= F.col("cut")) | F.coalesce(rank == F.col("closing"), F.lit(False))) & (copies > F.floor(copies))
+    chosen = (_sampled(rank) | F.coalesce(rank == F.col("closing"), F.lit(False))) & (copies > F.floor(copies))
     joined = docs.join(plan, F.expr("source <=> its_source"))
     return joined.withColumn("copies", F.floor(copies) + F.coalesce(chosen, F.lit(False)).cast("long")).drop(
-        "its_source", "weight", "scale", "cut", "closing"
+        "its_source", "weight", "scale", "spans", "closing"
     )
 
 

@@ -93,6 +93,16 @@ def test_mix_meets_targets(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_goes_on_past_documents_that_do_not_fit(spark):
+    """Sources with few documents of very different lengths: none that is left out would still fit."""
+    rows = [(i, "w " * (1000, 400, 150, 60, 25, 10, 4, 1)[i % 8], f"s{i // 40}") for i in range(1200)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in range(30):
+        own = [r for r in found if r.doc_id // 40 == source]
+        gap, whole = own[0].target - sum(r.taken for r in own), own[0].target // own[0].source_size
+        assert not any(r.size <= gap for r in own if r.taken == whole * r.size and r.target < 3 * r.source_size)
+
+
 def test_mix_handles_odd_rows(documents):
     found = mixing.mix_sources(documents).collect()
     assert len(found) == documents.count() and all(0 <= r.taken <= 3 * r.size for r in found)
