@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.llm import (
-    embedding_duplicates, fingerprints, language_model, languages, mixing, near_duplicates, packing, quality, token_counts, token_files,
+    contamination, embedding_duplicates, fingerprints, language_model, languages, lexical_search, mixing, near_duplicates, packing, quality,
+    token_counts, token_files,
 )
 from manchete.session import read_table
 
@@ -77,3 +78,19 @@ def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
 def write_and_read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document lies in the token files written from the documents, as read back from them."""
     return token_files.token_file_index(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), end_id=2)
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.rank_documents(index, read_table(spark, folder, "benchmark"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, where, and which items they are."""
+    found = contamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans", "items",
+    )
