@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manchete.llm import (
-    contamination, embedding_duplicates, fingerprints, language_model, languages, lexical_search, mixing, near_duplicates, packing, quality,
-    token_counts, token_files,
+    contamination, embedding_duplicates, fingerprints, language_model, languages, lexical_search, mixing, near_duplicates, packing, periodic_runs,
+    quality, token_counts, token_files,
 )
 from manchete.session import read_table
 
@@ -94,3 +94,19 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"), "spans", "items",
     )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeated words, the longest of them, and checksums of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    # The longest run; of equal ones the first, then that of the shortest period.
+    order = lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("below"))
+    found = found.withColumn("longest", F.array_max(F.transform("runs", order)))
+    length, start, period = F.col("longest.length"), -F.col("longest.before"), -F.col("longest.below")
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.below").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"), "n_words", "runs",
+    )
