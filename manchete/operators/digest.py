@@ -159,6 +159,42 @@ def unseen(silver: DataFrame, recipients: DataFrame, log: DataFrame, n: int = DE
     )
 
 
+def latest_by_run(new: DataFrame, earlier: DataFrame, n: int = DEFAULT_DIGEST_SIZE) -> DataFrame:
+    """What the digest shows after each run that brought ``new`` silver rows: ``run_id``, ``pos`` and the article.
+
+    ``earlier`` holds the newest ``n`` dated rows from before all these runs.  A run whose rows and
+    predecessors are all undated has no row here.
+    """
+    from manchete.operators.history import run_index, running_top_k
+
+    runs = run_index(new)
+    item = ["id", "titulo", "url", "data_publicacao"]
+    dated = new.join(runs, "run_id").where(F.col("data_publicacao").isNotNull()).select("t", *item)
+    seed = earlier.select(F.lit(0).cast("long").alias("t"), *item)
+    return running_top_k(dated.unionByName(seed), runs, n).join(runs, "t").drop("t")
+
+
+def text_by_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``run_id`` and ``text`` of the digest for each of ``runs``; without rows, the header alone."""
+    texts = render_per_group(digest_items(rows), "run_id")
+    return runs.select("run_id").distinct().join(texts, "run_id", "left").select(
+        "run_id", F.coalesce("text", F.lit(DIGEST_HEADER)).alias("text")
+    )
+
+
+# Groups that recipients are dealt into when many digests are addressed at once.
+ADDRESS_PARTS = 64
+
+
+def address_by_run(digests: DataFrame, recipients: DataFrame, parse_mode: str) -> DataFrame:
+    """Outbox rows of every digest (``run_id``, ``text``) for every recipient, spread over parts of the recipients."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ADDRESS_PARTS - 1))).alias("part")
+    people = recipients.select("chat_id", F.pmod(F.hash("chat_id"), F.lit(ADDRESS_PARTS)).alias("part"))
+    return digests.select("run_id", "text", parts).join(people, "part").select(
+        "chat_id", "text", F.lit(parse_mode).alias("parse_mode"), "run_id"
+    )
+
+
 def address(digest: DataFrame, recipients: DataFrame, parse_mode: str) -> DataFrame:
     """Outbox rows ``(chat_id, text, parse_mode)``: the one-row digest for every recipient.
 

@@ -229,12 +229,15 @@ def response_offsets(rows: DataFrame) -> DataFrame:
     ).select("run_id", "response_id", (F.col("base") + F.col("inner")).alias("offset"))
 
 
-def number(rows: DataFrame, id_base: int = 0) -> DataFrame:
+def number(rows: DataFrame, id_base: int = 0, shifts: DataFrame | None = None) -> DataFrame:
     """Add ``id`` to the rows of :func:`elements`: ``id_base`` plus the element's 1-based number in arrival order.
 
-    The rows are read twice, so callers store them first.  Unusable responses get no id.
+    ``shifts`` (``run_id``, ``shift``) moves the ids of whole runs.  The rows are read twice, so callers
+    store them first.  Unusable responses get no id.
     """
     numbered = rows.join(response_offsets(rows), ["run_id", "response_id"], "left")
+    if shifts is not None:
+        numbered = numbered.join(shifts, "run_id", "left").withColumn("offset", F.col("offset") + F.coalesce("shift", F.lit(0))).drop("shift")
     return numbered.withColumn("id", (F.lit(id_base) + F.col("offset") + F.col("pos") + 1).cast("long")).drop("offset")
 
 

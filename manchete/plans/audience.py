@@ -47,7 +47,7 @@ def digest_outbox(spark: SparkSession, folder: str) -> DataFrame:
     active = recipients.active_recipients(_recipients(spark, folder))
     out = digest.address(text, active, PARSE_MODE).withColumn("run_id", F.lit(run_id))
     store = LayerStore(spark, new_work_dir(spark, "outbox"))
-    store.write_runs(out, "outbox")
+    store.publish(outbox=out)
     return store.read("outbox").where(F.col("run_id") == run_id).select("chat_id", "text", "parse_mode")
 
 
@@ -69,7 +69,7 @@ def _written(spark: SparkSession, texts: DataFrame, run_id: int) -> DataFrame:
     """Texts per chat, written to the outbox of a run and read back."""
     out = texts.select("chat_id", "text", F.lit(PARSE_MODE).alias("parse_mode"), F.lit(run_id).alias("run_id"))
     store = LayerStore(spark, new_work_dir(spark, "outbox"))
-    store.write_runs(out, "outbox")
+    store.publish(outbox=out)
     return store.read("outbox").where(F.col("run_id") == run_id).select("chat_id", "text")
 
 

@@ -24,11 +24,10 @@ def explode_feed_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feed_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every landed article, write bronze and rejects one partition per run, read bronze back."""
+    """Validate every landed article, write bronze and rejects, read bronze back."""
     rows = stored(ingest.elements(responses(spark, folder)), "elements")
     store = LayerStore(spark, new_work_dir(spark, "ingest"))
-    store.write_runs(ingest.bronze_rows(ingest.number(rows)), "bronze")
-    store.write_runs(ingest.rejects(rows), "rejects")
+    store.publish(bronze=ingest.bronze_rows(ingest.number(rows)), rejects=ingest.rejects(rows))
     return store.read("bronze")
 
 
@@ -42,7 +41,7 @@ def strict_ingest_by_run(spark: SparkSession, folder: str) -> DataFrame:
     faults = ingest.first_faults(rows)
     store = LayerStore(spark, new_work_dir(spark, "strict"))
     sound = ingest.bronze_rows(ingest.number(rows)).join(faults.select("run_id"), "run_id", "left_anti")
-    store.write_runs(sound, "bronze")
+    store.publish(bronze=sound)
     written = store.read("bronze").groupBy("run_id").agg(F.count(F.lit(1)).alias("articles"))
     runs = landed.select("run_id").distinct()
     return runs.join(faults, "run_id", "left").join(written, "run_id", "left").select(
@@ -58,7 +57,7 @@ def strict_ingest_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejects table (bad responses and rejected articles) and read it back."""
     store = LayerStore(configure(spark), new_work_dir(spark, "rejects"))
-    store.write_runs(ingest.rejects(ingest.elements(responses(spark, folder))), "rejects")
+    store.publish(rejects=ingest.rejects(ingest.elements(responses(spark, folder))))
     return store.read("rejects").select("response_id", "pos", "reason", "raw")
 
 

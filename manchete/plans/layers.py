@@ -29,7 +29,7 @@ def refine_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     b = bronze(spark, folder)
     run_id = b.agg(F.max("run_id")).first()[0]
     store = LayerStore(spark, new_work_dir(spark, "silver"))
-    store.write_runs(dedup.silver_from_bronze(b).withColumn("run_id", F.lit(run_id)), "silver")
+    store.publish(silver=dedup.silver_from_bronze(b).withColumn("run_id", F.lit(run_id)))
     stored = store.read("silver")
     if dedup.unique_key_violations(stored).limit(1).count():
         raise AssertionError("silver holds a repeated non-null key")
@@ -42,7 +42,7 @@ def gold_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     run_id = b.agg(F.max("run_id")).first()[0]
     counts = gold.count_by_source(dedup.silver_from_bronze(b))
     store = LayerStore(spark, new_work_dir(spark, "gold"))
-    store.write_runs(counts.withColumn("run_id", F.lit(run_id)), "gold_sources")
+    store.publish(gold_sources=counts.withColumn("run_id", F.lit(run_id)))
     snapshot = store.read("gold_sources").where(F.col("run_id") == run_id)
     return gold.rank_sources(snapshot.select("fonte", "qtd")).select(
         "fonte", "qtd", F.col("rank").cast("int")
@@ -55,7 +55,7 @@ def gold_counts_by_term(spark: SparkSession, folder: str) -> DataFrame:
     run_id = b.agg(F.max("run_id")).first()[0]
     counts = gold.count_by_term(dedup.silver_from_bronze(b), term_rules(spark, folder))
     store = LayerStore(spark, new_work_dir(spark, "gold"))
-    store.write_runs(counts.withColumn("run_id", F.lit(run_id)), "gold_terms")
+    store.publish(gold_terms=counts.withColumn("run_id", F.lit(run_id)))
     return store.read("gold_terms").where(F.col("run_id") == run_id).select("termo", "qtd")
 
 

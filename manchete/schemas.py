@@ -117,6 +117,20 @@ OUTBOX = StructType(
     ]
 )
 
+DIGESTS = StructType([StructField("text", StringType()), StructField("run_id", LongType())])
+
+# The articles that a run's digest shows.
+DIGEST_ROWS = StructType(
+    [
+        StructField("pos", IntegerType()),
+        StructField("id", LongType()),
+        StructField("titulo", StringType()),
+        StructField("url", StringType()),
+        StructField("data_publicacao", TimestampNTZType()),
+        StructField("run_id", LongType()),
+    ]
+)
+
 # Body stored when an article carries no "content" key at all.
 DEFAULT_CONTENT = "Conteúdo não disponível"
 

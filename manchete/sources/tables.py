@@ -1,33 +1,29 @@
-"""Layer tables on shared storage, partitioned by run so that a replay is safe.
-
-Every table is a Parquet folder partitioned by ``run_id``.  A run writes with
-dynamic partition overwrite, which replaces only the partitions that run
-produces: replaying a run (a retried micro-batch, a rerun after a crash)
-rewrites its own output and leaves every earlier run untouched.  The delivery
-log is the one table that appends, so that a replay cannot erase a recorded
-send.  A small run log marks runs whose layers are all written; readers of
-gold and the outbox take only complete runs.
+"""Layer tables on shared storage, published together.
+
+A batch writes its rows to all tables under a version number of its own, which readers ignore
+until the commit log names it; the log is written last, in one file.  So readers see all layers
+either before or after a batch, and what an interrupted batch left behind is never read.  When a run
+is taken again, or withdrawn, its commit also hides what earlier versions hold of that run, even if
+the new version has no rows.
+
+Files of many runs share a folder.  Silver is stored in buckets by article key, so that looking
+up the keys of a batch does not move silver.  The delivery log is no layer: every attempt that is
+written there stays and counts at once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import time
+import zlib
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from manchete import schemas
-
-RUN_LOG = StructType(
-    [
-        StructField("stage", StringType()),
-        StructField("last_seq", LongType()),
-        StructField("completed_at", TimestampType()),
-        StructField("run_id", LongType()),
-    ]
-)
+from manchete.schemas import ARTICLE_KEY
 
 DELIVERY_RESULTS = StructType(
     [
@@ -40,85 +36,177 @@ DELIVERY_RESULTS = StructType(
     ]
 )
 
-SILVER_TABLE = StructType(schemas.SILVER.fields + [StructField("run_id", LongType())])
+#: One row per run of a commit.  ``ids`` numbers from ``first_id`` on belong to the run; ``replaces``
+#: hides older rows of the run, ``stays`` keeps the commit's own rows when the run is taken again.
+COMMITS = StructType(
+    [StructField(name, LongType()) for name in ("version", "run_id", "first_id", "ids", "snapshot_run", "buckets")]
+    + [StructField("replaces", StringType()), StructField("stays", BooleanType()), StructField("label", StringType()), StructField("finished_at", TimestampType())]
+)
 
 TABLES: dict[str, StructType] = {
+    "answers": schemas.FEED_RESPONSES,
     "bronze": schemas.BRONZE,
     "rejects": schemas.REJECTS,
-    "silver": SILVER_TABLE,
+    "silver": StructType(schemas.SILVER.fields + [StructField("run_id", LongType())]),
     "gold_sources": schemas.GOLD_SOURCES,
     "gold_terms": schemas.GOLD_TERMS,
+    "digest_rows": schemas.DIGEST_ROWS,
+    "digests": schemas.DIGESTS,
     "outbox": schemas.OUTBOX,
-    "delivery_log": DELIVERY_RESULTS,
-    "run_log": RUN_LOG,
 }
 
+RUNS_PER_FOLDER = 1000
+#: What a commit hides of a run: the rows of earlier takes, or whatever there is.
+TAKEN, EVERYTHING = "taken", "everything"
+
+
+def article_bucket_key() -> Column:
+    return F.xxhash64(*ARTICLE_KEY)
+
 
 @dataclass
 class LayerStore:
-    """The layer tables of one deployment, under ``root``."""
+    """The layer tables of one deployment, under ``root``; one batch at a time may write.
+
+    ``buckets`` is how many tasks can read silver at once; the first commit fixes it.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = 16
+    _silver: str | None = field(default=None, init=False, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
-    def exists(self, table: str) -> bool:
-        """True once ``table`` has been written (its folder holds a Parquet dataset)."""
+    def _files(self, table: str, schema: StructType) -> DataFrame:
+        """Everything in a table's folder; empty before its first write."""
         try:
-            self.spark.read.schema(TABLES[table]).parquet(self.path(table))
-            return True
+            return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
         except AnalysisException:
-            return False
-
-    def read(self, table: str) -> DataFrame:
-        """The table with its declared schema (``run_id`` last); empty before its first write."""
-        schema = TABLES[table]
-        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
-
-    def write_runs(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions of the runs present in ``df``; other runs stay.
 
-        Columns are selected by name in table order before the write, and each
-        run's rows are rebalanced so a run produces a few well-sized files.
+    def commits(self) -> DataFrame:
+        return self._files("commits", COMMITS)
+
+    def _silver_table(self) -> str:
+        """Silver's name in the session's catalog, which knows its buckets."""
+        if self._silver is None:
+            self.buckets = self.commits().agg(F.max("buckets")).first()[0] or self.buckets
+            self._silver = f"silver_{zlib.crc32(self.path('silver').encode()):08x}"
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES["silver"].fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._silver} ({columns}, version bigint, bucket_key bigint) USING parquet "
+                f"CLUSTERED BY (bucket_key) INTO {self.buckets} BUCKETS LOCATION '{self.path('silver')}'"
+            )
+        return self._silver
+
+    def _all_rows(self, table: str) -> DataFrame:
+        if table == "silver":
+            return self.spark.table(self._silver_table())
+        return self._files(table, StructType(TABLES[table].fields + [StructField("version", LongType())]))
+
+    def new_version(self) -> int:
+        """A number above those of all commits, that no interrupted batch has used."""
+        last = self.commits().agg(F.max("version")).first()[0] or 0
+        return max(last + 1, time.time_ns() // 1000)
+
+    def write(self, df: DataFrame, table: str, version: int) -> DataFrame:
+        """Add rows to a version that is not committed yet; returns them as stored."""
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[table].fields], F.lit(version).cast("long").alias("version"))
+        if table == "silver":
+            name = self._silver_table()
+            # A multiple of the buckets keeps each task within one bucket.
+            tasks = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets) * self.buckets
+            out.withColumn("bucket_key", article_bucket_key()).repartition(tasks, "bucket_key").write.insertInto(name)
+        else:
+            out = out.withColumn("folder", F.floor(F.col("run_id") / RUNS_PER_FOLDER)).hint("rebalance", "folder")
+            out.write.mode("append").partitionBy("folder").parquet(self.path(table))
+        return self.written(table, version)
+
+    def written(self, table: str, version: int) -> DataFrame:
+        """A version's rows, committed or not."""
+        return self._all_rows(table).where(F.col("version") == version).select(*TABLES[table].fieldNames())
+
+    def commit(
+        self, version: int, runs: DataFrame | None = None, replaces: str | None = None, stays: bool = False,
+        snapshot_run: int | None = None, label: str | None = None,
+    ) -> None:
+        """Show a version to readers; ``runs`` has ``run_id``, ``first_id`` and ``ids`` of the runs in it.
+
+        ``snapshot_run`` is the run whose gold counts and digest the version holds, ``label`` names the
+        batch for :meth:`holds`.
         """
-        schema = TABLES[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (
-            out.hint("rebalance", "run_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(self.path(table))
-        )
-
-    def append(self, df: DataFrame, table: str) -> None:
-        """Plain append (delivery log only): nothing already written is replaced."""
-        schema = TABLES[table]
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        out.write.mode("append").partitionBy("run_id").parquet(self.path(table))
-
-    def mark_complete(self, run_id: int, stage: str, last_seq: int | None = None) -> None:
-        """Record that ``stage`` finished writing ``run_id``."""
-        row = self.spark.createDataFrame(
-            [(stage, last_seq, run_id)], "stage string, last_seq bigint, run_id bigint"
-        ).withColumn("completed_at", F.current_timestamp())
-        (
-            row.select("stage", "last_seq", "completed_at", "run_id")
-            .write.mode("append")
-            .partitionBy("run_id")
-            .parquet(self.path("run_log"))
-        )
-
-    def completed_runs(self, stage: str) -> DataFrame:
-        return self.read("run_log").where(F.col("stage") == stage).select("run_id", "last_seq").distinct()
-
-    def runs_in(self, table: str) -> DataFrame:
-        return self.read(table).select("run_id").distinct()
+        marker = self.spark.range(1).select(*[F.lit(None).cast("long").alias(c) for c in ("run_id", "first_id", "ids")])
+        rows = marker if runs is None else marker.unionByName(runs.select("run_id", "first_id", "ids"))
+        common = {
+            "version": F.lit(version), "snapshot_run": F.lit(snapshot_run), "buckets": F.lit(self.buckets),
+            "replaces": F.lit(replaces), "stays": F.lit(stays), "label": F.lit(label), "finished_at": F.current_timestamp(),
+        }
+        rows = rows.withColumns(common).select(*[F.col(f.name).cast(f.dataType) for f in COMMITS.fields])
+        # A single file appears at once.
+        rows.repartition(1).write.mode("append").parquet(self.path("commits"))
+
+    def holds(self, label: str) -> bool:
+        return not self.commits().where(F.col("label") == label).isEmpty()
 
     def holds_runs(self) -> bool:
-        """True when any layer table already holds a row."""
-        return any(len(self.read(t).limit(1).collect()) > 0 for t in ("bronze", "silver", "run_log"))
+        return not self.commits().isEmpty()
+
+    def _committed(self, rows: DataFrame, retaking: DataFrame | None = None) -> DataFrame:
+        commits = self.commits()
+        versions = commits.where("run_id IS NULL").select("version", "stays")
+        hides = commits.where("run_id IS NOT NULL AND replaces IS NOT NULL").select("run_id", F.col("version").alias("since"), "replaces")
+        if retaking is not None:
+            hides = hides.unionByName(retaking.select("run_id", F.lit(1 << 62).alias("since"), F.lit(TAKEN).alias("replaces")))
+        hides = hides.withColumnRenamed("run_id", "hidden_run")
+        older = (F.col("run_id") == F.col("hidden_run")) & (F.col("version") < F.col("since"))
+        return rows.join(versions, "version").join(hides, older & (~F.col("stays") | (F.col("replaces") == EVERYTHING)), "left_anti")
+
+    def read(self, table: str, retaking: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table; those of the runs in ``retaking``, about to be taken again, are left out."""
+        return self._committed(self._all_rows(table), retaking).select(*TABLES[table].fieldNames())
+
+    def lacking(self, articles: DataFrame, retaking: DataFrame | None = None) -> DataFrame:
+        """The ``articles`` whose key silver does not hold; NULL equals NULL.
+
+        Only the articles move to silver's buckets; silver is read where it lies.
+        """
+        held = self._committed(self._all_rows("silver"), retaking).select(
+            F.col("bucket_key").alias("held_bucket"), *[F.col(k).alias(f"held_{k}") for k in ARTICLE_KEY]
+        )
+        same = F.col("bucket_key") == F.col("held_bucket")
+        for k in ARTICLE_KEY:
+            # Written as null-safe equality, this would be a join key as well, and silver would have to move.
+            same = same & F.coalesce(F.col(k) == F.col(f"held_{k}"), F.col(k).isNull() & F.col(f"held_{k}").isNull())
+        return articles.withColumn("bucket_key", article_bucket_key()).join(held, same, "left_anti").drop("bucket_key")
+
+    def snapshot(self) -> tuple[int, int] | None:
+        """Version and run of the newest gold counts and digest."""
+        newest = self.commits().where("snapshot_run IS NOT NULL").agg(F.max(F.struct("snapshot_run", "version")).alias("s")).first()["s"]
+        return newest and (newest["version"], newest["snapshot_run"])
+
+    def latest(self, table: str) -> DataFrame:
+        """The rows of ``gold_sources``, ``gold_terms``, ``digest_rows`` or ``digests`` as of the newest run."""
+        version, run_id = self.snapshot() or (0, 0)
+        return self.written(table, version).where(F.col("run_id") == run_id)
+
+    def publish(self, **tables: DataFrame) -> None:
+        """Write these tables' runs in one commit, in place of what the store has of the runs."""
+        version = self.new_version()
+        for name, df in tables.items():
+            self.write(df, name, version)
+        runs = None
+        for name in tables:
+            found = self.written(name, version).select("run_id")
+            runs = found if runs is None else runs.unionByName(found)
+        nothing = F.lit(None).cast("long")
+        self.commit(version, runs.distinct().select("run_id", nothing.alias("first_id"), nothing.alias("ids")), TAKEN)
+
+    def delivery_log(self) -> DataFrame:
+        return self._files("delivery_log", DELIVERY_RESULTS)
+
+    def log_deliveries(self, attempts: DataFrame) -> None:
+        """Add attempts to the delivery log; nothing there is ever replaced."""
+        out = attempts.select(*[F.col(f.name).cast(f.dataType) for f in DELIVERY_RESULTS.fields])
+        out.write.mode("append").parquet(self.path("delivery_log"))

@@ -59,11 +59,10 @@ def test_many_rules_give_the_counts_of_the_few_that_match(spark, tmp_path):
 def test_second_delivery_sends_only_what_failed(spark, tmp_path):
     store = LayerStore(spark, str(tmp_path))
     messages = spark.createDataFrame([(c, "text", "Markdown", 5) for c in ("a", "b", "c")], "chat_id string, text string, parse_mode string, run_id long")
-    store.write_runs(messages, "outbox")
-    store.mark_complete(5, "run")
-    pipeline.deliver_outbox(store, lambda chat, text, mode: (500, "busy") if chat == "b" else (200, None), 5)
-    log = pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None), 5).groupBy("chat_id").count().collect()
-    assert dict(log) == {"a": 1, "b": 2, "c": 1}
+    store.publish(outbox=messages)
+    pipeline.deliver_outbox(store, lambda chat, text, mode: (500, "busy") if chat == "b" else (200, None))
+    pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None))
+    assert dict(store.delivery_log().groupBy("chat_id").count().collect()) == {"a": 1, "b": 2, "c": 1}
 
 
 def test_batch_of_several_files_keeps_the_smallest_ids(spark, tmp_path):
@@ -80,7 +79,7 @@ def test_stream_resumes_after_a_stop_in_its_first_batch(spark, tmp_path, monkeyp
     _bronze(spark, [(i, f"title {i}", 1) for i in range(5)]).coalesce(1).write.parquet(f"{tmp_path}/landing")
     places = f"{tmp_path}/landing", f"{tmp_path}/tables", f"{tmp_path}/checkpoint", jobs.Layers()
     with monkeypatch.context() as stopped:
-        stopped.setattr(jobs, "digest_step", lambda *_: 1 / 0)
+        stopped.setattr(pipeline, "_write_snapshots", lambda *_: 1 / 0)
         with pytest.raises(Exception, match="ZeroDivisionError"):
             jobs.run_bronze_stream(spark, *places)
     assert jobs.final_silver(jobs.run_bronze_stream(spark, *places)).count() == 5

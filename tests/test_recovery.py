@@ -9,6 +9,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from manchete import schemas
+from manchete.operators import terms
 from manchete.plans import audience, feed, pipeline, runs
 from manchete.schemas import DIGEST_HEADER
 from manchete.session import new_work_dir
@@ -63,13 +65,42 @@ def test_only_unanswered_requests_are_fetched_again(spark):
             raise ConnectionError
         return 200, good
 
-    store = LayerStore(spark, new_work_dir(spark, "recover-test"))
-    added = pipeline.recover_failed_fetches(store, requests, responses, get, new_work_dir(spark, "recover-landing"))
+    store, layers = LayerStore(spark, new_work_dir(spark, "recover-test")), pipeline.Layers(terms.default_rules())
+    pipeline.take_responses(store, responses, layers)
+    added = pipeline.recover_failed_fetches(store, requests, responses, get, layers)
     assert sorted((r.id, r.request_id, r.titulo) for r in added.collect()) == [(4, 2, "T"), (6, 2, "T"), (7, 4, "T"), (9, 4, "T")]
-    assert store.read("bronze").count() == 4
+    assert store.read("bronze").count() == 6
     assert sorted((r.response_id, r.reason) for r in store.read("rejects").collect()) == [
-        (2, "missing:description"), (3, "bad_response"), (4, "missing:description")
+        (1, "missing:description"), (2, "bad_response"), (2, "missing:description"), (3, "bad_response"), (3, "bad_response"), (4, "missing:description")
     ]
+    # All recovered articles have a key that silver holds.
+    assert [r.id for r in store.read("silver").collect()] == [1]
+    again = pipeline.recover_failed_fetches(store, requests.where("request_id <> 3"), responses, get, layers)
+    assert again.count() == 0 and store.read("bronze").count() == 6
+
+
+def test_recovered_articles_reach_silver_and_keep_their_ids(spark):
+    """Made-up responses: run 5 is recovered after run 6, then run 6 is taken again and run 7 follows."""
+    when = dt.datetime(2025, 1, 2)
+    body = lambda *titles: json.dumps({"articles": [
+        {"title": t, "description": None, "url": "u", "source": {"name": "N"}, "publishedAt": "2025-01-01T00:00:00Z"} for t in titles
+    ]})
+    responses = spark.createDataFrame(
+        [(1, 5, 1, when, 500, "<html>"), (2, 6, 2, when, 200, body("A", "B")), (3, 7, 3, when, 200, body("C", "D"))], schemas.FEED_RESPONSES
+    )
+    requests = spark.createDataFrame([(1, 5)], "request_id long, run_id long")
+    store, layers = LayerStore(spark, new_work_dir(spark, "recover-test")), pipeline.Layers(terms.default_rules())
+    pipeline.take_responses(store, responses.where("run_id < 7"), layers)
+    pipeline.recover_failed_fetches(store, requests, responses.where("run_id < 7"), lambda request: (200, body("B", "C")), layers)
+    silver = lambda: sorted((r.id, r.titulo, r.run_id) for r in store.read("silver").collect())
+    assert silver() == [(1, "A", 6), (2, "B", 6), (4, "C", 5)]
+    assert sum(r.qtd for r in store.latest("gold_sources").collect()) == 3
+    for _ in range(2):
+        pipeline.take_responses(store, responses.where("run_id = 6"), layers)
+        assert silver() == [(1, "A", 6), (2, "B", 6), (4, "C", 5)]
+    pipeline.take_responses(store, responses.where("run_id = 7"), layers)
+    assert silver() == [(1, "A", 6), (2, "B", 6), (4, "C", 5), (6, "D", 7)]
+    assert sorted(r.id for r in store.read("bronze").collect()) == [1, 2, 3, 4, 5, 6]
 
 
 def _log(spark, rows):

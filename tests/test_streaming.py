@@ -13,6 +13,9 @@ import pytest
 
 from manchete import schemas
 from manchete.operators import terms
+from manchete.plans import pipeline
+from manchete.plans.pipeline import Layers
+from manchete.sources.tables import LayerStore
 from manchete.streaming import jobs
 
 HEADER = schemas.DIGEST_HEADER
@@ -85,7 +88,7 @@ def _dirs():
 
 
 def _layers():
-    return jobs.Layers(rules=terms.TermRules(tuple(RULES)))
+    return Layers(rules=terms.TermRules(tuple(RULES)))
 
 
 def _results(store):
@@ -116,34 +119,57 @@ def test_restart_resumes_without_repeats_and_fresh_checkpoint_is_refused(spark):
     ids, gold, text = _results(store)
     want_ids, want_gold, want_text = _expected()
     assert ids == want_ids and gold == want_gold and text[0].text == want_text
-    assert store.refine.read("batch_log").count() == 4
+    assert store.store.commits().where("run_id IS NULL").count() == 2
     with pytest.raises(RuntimeError):
         jobs.run_bronze_stream(spark, landing, root, f"{ckpt}-new", _layers())
 
 
-def test_replayed_batch_changes_nothing(spark):
+def _digest_after(run):
+    """The digest of the articles that entered silver up to ``run``."""
+    best = {}
+    for row in sorted(ROWS, key=lambda r: (r[4], r[0])):
+        best.setdefault((row[1], row[3]), row)
+    dated = sorted((r for r in best.values() if r[3] is not None and r[4] <= run), key=lambda r: (-r[3].timestamp(), r[0]))[:5]
+    return HEADER + "".join(
+        f"*Notícia:* {r[1]}\n*URL:* https://example.test/{r[0]}\n*Data:* {r[3]:%d/%m/%Y %H:%M}\n\n" for r in dated
+    )
+
+
+@pytest.mark.parametrize("groups", [[[10, 20, 30, 40]], [[10], [20], [30], [40]]])
+def test_every_run_has_its_digest_for_any_split(spark, groups):
     landing, root, ckpt = _dirs()
-    _land(spark, landing, [[10], [20], [30]])
-    store = jobs.run_bronze_stream(spark, landing, root, ckpt, _layers()).refine
-    tables = ("silver", "gold_sources", "gold_terms", "digests", "digest_rows", "batch_log")
-    before = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr) for t in tables}
-    again = store.read("silver", at=1).drop("batch_id").checkpoint()
-    jobs.refine_batch(store, again, 1, _layers())
-    after = {t: sorted(map(tuple, store.read(t).drop("completed_at").collect()), key=repr) for t in tables}
-    assert after == before
-
-
-def test_idle_batch_sends_nothing(spark):
-    """A batch that adds no silver row writes no gold snapshot and no digest."""
-    root = tempfile.mkdtemp(prefix="stream-test-") + "/tables"
-    store = jobs.BatchStore(spark, root)
-    first = _bronze_df(spark, [r for r in ROWS if r[4] == 10]).where("id <> 2")
-    jobs.refine_batch(store, first, 0, _layers())
-    jobs.refine_batch(store, first.limit(0), 1, _layers())
-    assert [r.batch_id for r in store.read("digests").collect()] == [0]
-    assert store.read("gold_sources", at=1).count() == 0
-    assert store.read("batch_log", at=1).first().new_silver == 0
-    assert jobs.final_gold(jobs.Deployment(None, store)).where("dimension = 'fonte'").count() == 2
+    people = spark.createDataFrame(
+        [("a", None, None, True, _t(1)), ("b", None, None, False, _t(1)), (" c", None, None, True, _t(1))], schemas.RECIPIENTS
+    )
+    for group in groups:
+        _land(spark, landing, [group])
+        store = jobs.run_bronze_stream(spark, landing, root, ckpt, Layers(terms.TermRules(tuple(RULES)), people)).store
+    assert {tuple(r) for r in store.read("digests").select("run_id", "text").collect()} == {(r, _digest_after(r)) for r in (10, 20, 30, 40)}
+    messages = store.read("outbox").select("run_id", "chat_id", "text").collect()
+    assert sorted(map(tuple, messages)) == sorted((r, c, _digest_after(r)) for r in (10, 20, 30, 40) for c in "ac")
+
+
+def test_batch_that_committed_before_a_crash_is_passed_over(spark):
+    store = LayerStore(spark, _dirs()[1])
+    tables = ("bronze", "silver", "gold_sources", "gold_terms", "digests", "digest_rows")
+    read = lambda: {t: sorted(map(tuple, store.read(t).collect()), key=repr) for t in tables}
+    layers = Layers(terms.TermRules(tuple(RULES)), every_run=True)
+    pipeline.take_bronze(store, _bronze_df(spark, ROWS[:8]), layers, "job#0")
+    before = read()
+    pipeline.take_bronze(store, _bronze_df(spark, ROWS[:8]), layers, "job#0")
+    assert read() == before and before["silver"]
+    # A batch that stopped before its commit leaves files that nobody sees.
+    store.write(_bronze_df(spark, ROWS[8:]), "bronze", store.new_version())
+    assert read() == before
+
+
+def test_batch_without_news_writes_no_digest(spark):
+    store = LayerStore(spark, _dirs()[1])
+    layers = Layers(terms.TermRules(tuple(RULES)), every_run=True)
+    pipeline.take_bronze(store, _bronze_df(spark, ROWS[:1]), layers, "job#0")
+    pipeline.take_bronze(store, _bronze_df(spark, [(*ROWS[1][:4], 20)]), layers, "job#1")
+    assert [r.run_id for r in store.read("digests").collect()] == [10] == [r.run_id for r in store.read("gold_sources").collect()]
+    assert store.read("bronze").count() == 2 and store.latest("gold_terms").first().qtd == 1
 
 
 def test_feed_stream_ids_follow_arrival(spark, small):
@@ -157,6 +183,6 @@ def test_feed_stream_ids_follow_arrival(spark, small):
     for cond in (responses.run_id < cut, responses.run_id >= cut):
         responses.where(cond).orderBy("run_id", "response_id").coalesce(1).write.mode("append").parquet(landing)
     store = jobs.run_feed_stream(spark, landing, root, ckpt)
-    got = jobs.final_bronze(store)
+    got = store.store.read("bronze")
     want = feed.ingest_feed_to_bronze(spark, small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -24,8 +24,8 @@ def test_deliver_records_one_attempt_per_message(spark):
         return 200, None
 
     outbox = spark.createDataFrame(
-        [("1", "hello", "Markdown"), ("blocked", "hello", "Markdown"), ("boom", "hello", "Markdown"), (" 2", "hi", "Markdown")],
-        "chat_id string, text string, parse_mode string",
+        [("1", "hello", "Markdown", 1), ("blocked", "hello", "Markdown", 1), ("boom", "hello", "Markdown", 1), (" 2", "hi", "Markdown", 1)],
+        "chat_id string, text string, parse_mode string, run_id long",
     )
     got = {r.chat_id: r for r in transport.deliver(outbox, _send, parallelism=3).collect()}
     assert set(got) == {"1", "blocked", "boom", " 2"}
@@ -40,11 +40,14 @@ def test_run_outbox_is_delivered_and_logged(spark, small):
     responses = spark.read.parquet(f"{small}/feed_responses.parquet")
     people = spark.read.parquet(f"{small}/recipients.parquet")
     rules = pipeline.term_rules(spark, small)
-    run_id = pipeline.run_pipeline(store, responses, people, rules)
-    log = pipeline.deliver_outbox(store, lambda c, t, m: (200, None), run_id)
-    outbox = pipeline.completed_outbox(store).where(f"run_id = {run_id}")
-    assert sorted(r.chat_id for r in log.collect()) == sorted(r.chat_id for r in outbox.collect())
-    assert log.where("NOT ok").count() == 0
+    pipeline.run_pipeline(store, responses, people, rules)
+    first = lambda chat, text, mode: (200, None) if chat < "5" else (500, "busy")
+    tried, outbox = pipeline.deliver_outbox(store, first), store.read("outbox")
+    assert sorted(r.chat_id for r in tried.collect()) == sorted(r.chat_id for r in outbox.collect())
+    # Only what failed is sent again.
+    again = pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None))
+    assert {r.chat_id for r in again.collect()} == {r.chat_id for r in tried.where("NOT ok").collect()}
+    assert pipeline.deliver_outbox(store, first).count() == 0
 
 
 def test_fetched_responses_land_and_ingest(spark):
