@@ -220,6 +220,16 @@ def run_growth(store: LayerStore, runs: DataFrame) -> DataFrame:
     )
 
 
+def service_report(store: LayerStore) -> DataFrame:
+    """Per run of requests: how many were asked and usable, rows added to bronze and silver, messages and their text."""
+    count = lambda table, name: store.read(table).groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    usable = F.count_if("usable").alias("usable")
+    runs = ingest.parse_responses(store.read("answers")).groupBy("run_id").agg(F.count(F.lit(1)).alias("requests"), usable)
+    for table, name in (("bronze", "bronze_added"), ("silver", "silver_added"), ("outbox", "messages")):
+        runs = runs.join(count(table, name), "run_id", "left")
+    return runs.fillna(0).join(store.read("digests").select("run_id", "text"), "run_id", "left")
+
+
 def incremental_batch_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Take the landed runs up in three batches that add to the same tables, and tell what each run added."""
     configure(spark)
@@ -232,18 +242,25 @@ def incremental_batch_runs(spark: SparkSession, folder: str) -> DataFrame:
     return run_growth(store, responses)
 
 
-def deliver_outbox(store: LayerStore, send, runs: DataFrame | None = None, parallelism: int = 8) -> DataFrame:
+def deliver_outbox(store: LayerStore, send, runs: DataFrame | None = None, parallelism: int = 8) -> None:
     """Send the messages in the outbox (of ``runs``, if given) through ``send`` and log every attempt.
 
-    Messages that the log records as delivered are not sent again.  Returns the attempts made.
+    Messages that the log records as delivered are not sent again.
     """
     outbox = store.read("outbox")
     if runs is not None:
         outbox = outbox.join(runs.select("run_id").distinct(), "run_id", "left_semi")
-    sent = store.delivery_log().where("ok").select("run_id", "chat_id").distinct()
-    attempts = stored(transport.deliver(outbox.join(sent, ["run_id", "chat_id"], "left_anti"), send, parallelism), "attempts")
-    store.log_deliveries(attempts)
-    return attempts
+    sent = stored(store.delivery_log().where("ok").select("run_id", "chat_id").distinct(), "sent")
+    store.log_deliveries(transport.deliver(outbox.join(sent, ["run_id", "chat_id"], "left_anti"), send, parallelism))
+
+
+def ask_service(store: LayerStore, requests: DataFrame, get, label: str, parallelism: int = 8) -> DataFrame:
+    """The answers to these requests; with a label that the store holds already, nothing is asked again."""
+    if not store.holds(label):
+        version = store.new_version()
+        store.write(transport.fetch(requests, get, parallelism), "answers", version)
+        store.commit(version, stays=True, label=label)
+    return store.labelled("answers", label)
 
 
 def fetch_requests(spark: SparkSession, requests: DataFrame, get, landing: str, parallelism: int = 8) -> DataFrame:

@@ -128,6 +128,11 @@ class LayerStore:
         """A version's rows, committed or not."""
         return self._all_rows(table).where(F.col("version") == version).select(*TABLES[table].fieldNames())
 
+    def labelled(self, table: str, label: str) -> DataFrame:
+        """The rows of the commit with that label."""
+        version = self.commits().where(F.col("label") == label).agg(F.max("version")).first()[0]
+        return self.written(table, version)
+
     def commit(
         self, version: int, runs: DataFrame | None = None, replaces: str | None = None, stays: bool = False,
         snapshot_run: int | None = None, label: str | None = None,
@@ -207,6 +212,9 @@ class LayerStore:
         return self._files("delivery_log", DELIVERY_RESULTS)
 
     def log_deliveries(self, attempts: DataFrame) -> None:
-        """Add attempts to the delivery log; nothing there is ever replaced."""
+        """Add attempts to the delivery log; nothing there is ever replaced.
+
+        What a task has sent is logged when that task ends, even if others fail later.
+        """
         out = attempts.select(*[F.col(f.name).cast(f.dataType) for f in DELIVERY_RESULTS.fields])
-        out.write.mode("append").parquet(self.path("delivery_log"))
+        out.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.path("delivery_log"))

@@ -42,12 +42,14 @@ def test_run_outbox_is_delivered_and_logged(spark, small):
     rules = pipeline.term_rules(spark, small)
     pipeline.run_pipeline(store, responses, people, rules)
     first = lambda chat, text, mode: (200, None) if chat < "5" else (500, "busy")
-    tried, outbox = pipeline.deliver_outbox(store, first), store.read("outbox")
-    assert sorted(r.chat_id for r in tried.collect()) == sorted(r.chat_id for r in outbox.collect())
+    pipeline.deliver_outbox(store, first)
+    tried, chats = store.delivery_log().collect(), {r.chat_id for r in store.read("outbox").collect()}
+    assert sorted(r.chat_id for r in tried) == sorted(chats) and {r.ok for r in tried} == {True, False}
     # Only what failed is sent again.
-    again = pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None))
-    assert {r.chat_id for r in again.collect()} == {r.chat_id for r in tried.where("NOT ok").collect()}
-    assert pipeline.deliver_outbox(store, first).count() == 0
+    for _ in range(2):
+        pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None))
+        log = store.delivery_log().collect()
+        assert len(log) == len(tried) + sum(not r.ok for r in tried) and {r.chat_id for r in log if r.ok} == chats
 
 
 def test_fetched_responses_land_and_ingest(spark):
