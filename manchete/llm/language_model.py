@@ -49,13 +49,13 @@ def _unpack(packed: bytes, kind: str = "<u4") -> np.ndarray:
     return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
-def _steps(numbers: np.ndarray) -> bytes:
+def _steps(numbers: np.ndarray, kind: str = "<u4") -> bytes:
     """Numbers that mostly rise, as the steps between them."""
-    return _pack(np.diff(numbers, prepend=0))
+    return _pack(np.diff(numbers, prepend=numbers.dtype.type(0)), kind)
 
 
-def _from_steps(steps: bytes) -> np.ndarray:
-    return np.cumsum(_unpack(steps), dtype=np.uint32)
+def _from_steps(steps: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.cumsum(_unpack(steps, kind), dtype=kind)
 
 
 def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -80,13 +80,14 @@ def _summarise(block: int, parts: int, rows: list[tuple]) -> pa.RecordBatch:
     # Parts are ranges of the hash, so each owns a stretch of the sorted words and of their pairs.
     ends = _ranges(known, parts)
     pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
-    out = [(-1, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), _pack(pair), None, None, None)]
+    # The documents travel with the rest, in a group of their own.
+    out = [(-1 - block, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), _pack(pair), None, None, None)]
     for i in range(parts):
         w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
         if w.start < w.stop:
             named, place = np.unique(context[p], return_inverse=True)
-            pairs_of = per_word[w].tobytes(), contexts[named].tobytes(), _steps(place), _pack(counts[p])
-            out.append((i, block, None, None, known[w].tobytes(), *pairs_of))
+            pairs_of = per_word[w].tobytes(), _steps(contexts[named], "<u8"), _steps(place), _pack(counts[p])
+            out.append((i, block, None, None, _steps(known[w], "<u8"), *pairs_of))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _BLOCK)], schema=_BLOCK)
 
 
@@ -137,11 +138,14 @@ class Part:
 
     def by_context(self, contexts: np.ndarray, ends: np.ndarray) -> list[dict]:
         """The part's customers and tables in each context, one row for each owner of contexts."""
-        columns = {"contexts": contexts.astype("<u8")}
+        columns = {}
         for name, values in (("customers", self.count), ("tables", self.tables)):
             columns[name] = np.bincount(self.context, weights=values, minlength=len(contexts)).astype("<i8")
         bounds = [(i, a, b) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-        return [{"part": self.row["part"], "owner": i} | {name: x[a:b].tobytes() for name, x in columns.items()} for i, a, b in bounds]
+        return [
+            {"part": self.row["part"], "owner": i, "contexts": _steps(contexts[a:b], "<u8")} | {name: x[a:b].tobytes() for name, x in columns.items()}
+            for i, a, b in bounds
+        ]
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -188,15 +192,18 @@ class Restaurants:
         return (own + self.passed(part)) / (STRENGTH + part.context_customers)[part.context]
 
 
+#: Rows that no part owns: a part's own words, and a block's documents.
+_WORDS, _DOCUMENTS = -2, -3
 _SUMS = [("part", pa.int64()), ("owner", pa.int64()), ("contexts", pa.binary()), ("customers", pa.binary()), ("tables", pa.binary())]
 _SUMS_SQL = "part long, owner long, contexts binary, customers binary, tables binary"
 _ASKED = ("blocks", "sizes", "asked", "asked_words", "asked_pairs")
 _MODEL = pa.schema(
-    [*_SUMS, ("totals", pa.list_(pa.float64())), ("blocks", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
+    [*_SUMS, ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))]
+    + [("totals", pa.list_(pa.float64())), ("blocks", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64()))]
     + [(name, pa.binary()) for name in ("words", "pairs", "counts", "asked", "asked_words", "asked_pairs")]
 )
 _MODEL_SQL = (
-    f"{_SUMS_SQL}, totals array<double>, blocks array<long>, sizes array<long>, "
+    f"{_SUMS_SQL}, doc_ids array<long>, held_out array<boolean>, totals array<double>, blocks array<long>, sizes array<long>, "
     "words binary, pairs binary, counts binary, asked binary, asked_words binary, asked_pairs binary"
 )
 _SEATED = pa.schema([*_SUMS, ("totals", pa.list_(pa.float64())), ("seats", pa.binary()), ("common", pa.binary())])
@@ -207,16 +214,21 @@ def _gather(parts: int):
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Join what all blocks ask of a part to one row, and tell the owners of its contexts what it has there."""
         for group in consecutive(batches, ["part"]):
+            if group.column("part")[0].as_py() < 0:
+                documents = group.select(["part", "doc_ids", "held_out", "words", "pairs"]).to_pylist()
+                yield pa.RecordBatch.from_pylist([row | {"owner": _DOCUMENTS} for row in documents], schema=_MODEL)
+                continue
             joined = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
-            words, word = np.unique(joined("words", "<u8"), return_inverse=True)
-            contexts, name = np.unique(joined("contexts", "<u8"), return_inverse=True)
+            hashes = lambda name: np.concatenate([_from_steps(x, "<u8") for x in group.column(name).to_pylist()])
+            words, word = np.unique(hashes("words"), return_inverse=True)
+            contexts, name = np.unique(hashes("contexts"), return_inverse=True)
             starts = np.cumsum([0, *(len(x) // 8 for x in group.column("contexts").to_pylist())])
             context = name[np.concatenate([_from_steps(x) + start for x, start in zip(group.column("places").to_pylist(), starts)])]
             counts = np.concatenate([_unpack(x) for x in group.column("counts").to_pylist()])
             per_word = joined("pairs", "<u4")
             pairs, asked = np.unique(np.repeat(word, per_word) * len(contexts) + context, return_inverse=True)
             row = {
-                "part": group.column("part")[0].as_py(), "owner": -2, "blocks": group.column("block").to_pylist(),
+                "part": group.column("part")[0].as_py(), "owner": _WORDS, "blocks": group.column("block").to_pylist(),
                 "sizes": [len(x) // 8 for x in group.column("words").to_pylist()],
                 "words": np.bincount(pairs // len(contexts), minlength=len(words)).astype("<u4").tobytes(), "pairs": _steps(pairs % len(contexts)),
                 "counts": _pack(np.bincount(asked, weights=counts), "<i8"),
@@ -233,10 +245,12 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """To each part, the customers and tables that all parts have in the contexts it named, and short names for these."""
     for group in consecutive(batches, ["owner"]):
         joined = lambda name, kind: np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
-        _, place = np.unique(joined("contexts", "<u8"), return_inverse=True)
+        contexts = np.concatenate([_from_steps(x, "<u8") for x in group.column("contexts").to_pylist()])
+        _, place = np.unique(contexts, return_inverse=True)
         sums = [np.bincount(place, weights=joined(name, "<i8")).astype("<i8")[place] for name in ("customers", "tables")]
         ends = np.cumsum([0, *(len(x) // 8 for x in group.column("contexts").to_pylist())])
-        cut = [[x[a:b].tobytes() for a, b in zip(ends, ends[1:])] for x in (place.astype("<u8"), *sums)]
+        cut = [[x[a:b].tobytes() for a, b in zip(ends, ends[1:])] for x in sums]
+        cut.insert(0, [_steps(place[a:b], "<u8") for a, b in zip(ends, ends[1:])])
         columns = [group.column("part").to_pylist(), group.column("owner").to_pylist(), *cut]
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, _SUMS)], schema=pa.schema(_SUMS))
 
@@ -251,7 +265,7 @@ def _reseat(restaurants: Restaurants):
                 restaurants.sweep(part, random)
             row = {"part": part.row["part"], "owner": -1, "totals": part.totals()}
             row |= {"seats": _pack(part.tables, "<i8"), "common": _pack(part.common, "<i8")}
-            contexts = [np.frombuffer(x["contexts"], "<u8") for x in part.sums]
+            contexts = [_from_steps(x["contexts"], "<u8") for x in part.sums]
             ends = np.zeros(part.sums[-1]["owner"] + 2, np.int64)
             ends[[x["owner"] + 1 for x in part.sums]] = [len(x) for x in contexts]
             yield pa.RecordBatch.from_pylist([row, *part.by_context(np.concatenate(contexts), np.cumsum(ends))], schema=_SEATED)
@@ -329,15 +343,16 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     spark = prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     parts = shuffle_partitions(spark)
-    blocks = store(docs.mapInArrow(_blocks(parts), _BLOCK_SQL), "blocks")
-    model = store(by_group(blocks.where("part >= 0").drop("doc_ids", "held_out"), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
+    # What the blocks send is written once, by their receivers.
+    model = store(by_group(docs.mapInArrow(_blocks(parts), _BLOCK_SQL), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
     first = _sum_totals(model)
     if not first:
         return spark.createDataFrame([], _SCORED)
-    own, start = model.where("owner < 0").drop("totals"), Restaurants(first)
+    own, start = model.where(F.col("owner") == _WORDS).drop("totals", "doc_ids", "held_out"), Restaurants(first)
     seated = store(by_group(_with_sums(own.drop(*_ASKED), model), ["part"], _reseat(start), _SEATED_SQL, ("owner",)), "seated")
     after = Restaurants(_sum_totals(seated), start.discounts)
     own = own.unionByName(seated.where("owner < 0").drop("totals"), allowMissingColumns=True)
     answers = by_group(_with_sums(own, seated), ["part"], _answers(after), _BLOCK_SQL, ("owner",))
-    rows = blocks.where("part < 0").unionAll(answers)
+    documents = model.where(F.col("owner") == _DOCUMENTS).withColumn("block", -1 - F.col("part"))
+    rows = documents.select("part", "block", "doc_ids", "held_out", "words", "pairs").unionByName(answers, allowMissingColumns=True)
     return by_group(rows, ["block"], _scores(int(after.tokens), int(after.vocabulary)), _SCORED, ("part",))
