@@ -126,6 +126,8 @@ class Part:
         # At first, one table for each word of a context.
         seats = (self.row.get("seats"), self.count), (self.row.get("common"), self.word_count)
         self.tables, self.common = (np.minimum(count, 1) if kept is None else _unpack(kept, "<i8") for kept, count in seats)
+        #: The tables that the sums for the contexts include.
+        self.counted = self.tables
 
     def guests(self) -> np.ndarray:
         """Customers whom the tables of each word send to the common restaurant."""
@@ -175,14 +177,19 @@ class Restaurants:
         self.discounts = discounts or (share(*ones[:2]), share(*ones[2:]))
         self.new = (STRENGTH + self.discounts[1] * self.common_tables) / (self.vocabulary + 1)
 
-    def passed(self, part: Part) -> np.ndarray:
-        """For each pair, the weight of a new table: what its context passes on, times the word's common probability."""
-        chance = (part.guests() - self.discounts[1] * part.common + self.new) / (STRENGTH + self.common)
-        return (STRENGTH + self.discounts[0] * part.context_tables)[part.context] * chance[part.word]
+    def passed(self, part: Part, without_own: bool = False) -> np.ndarray:
+        """For each pair, the weight of a new table: what its context passes on, times the word's common probability.
+
+        To reseat a pair, its own tables are taken out of both.
+        """
+        own, counted = (part.tables, part.counted) if without_own else (0, 0)
+        guests = part.guests()[part.word] - own
+        chance = (guests - self.discounts[1] * np.minimum(part.common[part.word], guests) + self.new) / (STRENGTH + self.common - own)
+        return (STRENGTH + self.discounts[0] * (part.context_tables[part.context] - counted)) * chance
 
     def sweep(self, part: Part, random: np.random.Generator) -> None:
         """Reseat a part's words in all contexts, then the customers whom their tables send on."""
-        part.tables = seat(part.count, self.passed(part), self.discounts[0], random)
+        part.tables = seat(part.count, self.passed(part, True), self.discounts[0], random)
         guests = part.guests()
         part.common = seat(guests, np.full(len(guests), self.new), self.discounts[1], random)
 
