@@ -18,9 +18,8 @@ from pyspark.sql.window import Window
 from manchete.llm.storage import prepare
 
 UNKNOWN = "und"
-#: What a language is learned from at most: so many documents, and so many characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 64, 1000
-DICTIONARY_BYTES = 32_768
+#: What a language is learned from at most: so many documents, and a passage of so many bytes from each.
+SAMPLE_DOCUMENTS, SAMPLE_BYTES = 64, 512
 #: A language is rejected when the next best is less than this share larger; shorter texts can't show it.
 NARROW_MARGIN, MARGIN_BYTES = 0.003, 200
 
@@ -45,12 +44,14 @@ def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     chosen = texts.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("place") <= SAMPLE_DOCUMENTS)
     # A bounded number of hashes per language.
     found = usable.withColumn("hash", F.xxhash64("text")).join(F.broadcast(chosen.select("lang", "hash")), ["lang", "hash"])
-    samples = found.groupBy("lang", "hash").agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
+    # A hashed place tells where the passage starts, so that common openings don't fill the dictionary.
+    start = 1 + F.pmod("hash", F.greatest(F.length("text") - SAMPLE_BYTES + 1, F.lit(1)))
+    samples = found.groupBy("lang", "hash").agg(F.min(F.substr("text", start.cast("int"), F.lit(SAMPLE_BYTES))).alias("text"))
     counts = {row["lang"]: row["n"] for row in texts.groupBy("lang").agg(F.sum("copies").alias("n")).collect()}
     dictionaries = dict.fromkeys(sorted(counts, key=lambda lang: (-counts[lang], lang)), b"")
     for row in sorted(samples.collect()):
-        dictionaries[row["lang"]] += letters_only(row["text"]) + b" "
-    return {lang: content[-DICTIONARY_BYTES:] for lang, content in dictionaries.items()}
+        dictionaries[row["lang"]] += letters_only(row["text"])[:SAMPLE_BYTES] + b" "
+    return dictionaries
 
 
 def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
@@ -61,9 +62,10 @@ def compressors(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompr
 
 def identify(text: str | None, encoders: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float, bool]:
     """The language of a text, by how much the next best result is larger (0 to 1), and whether that is clear."""
-    letters = letters_only(text)
-    if not letters or not encoders:
+    # Some numbers, such as "½", count as parts of words.
+    if not encoders or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, False
+    letters = letters_only(text)
     chunks = [letters[i : i + _CHUNK] for i in range(0, len(letters), _CHUNK)]
     sizes = {lang: sum(len(encoder.compress(chunk)) for chunk in chunks) for lang, encoder in encoders.items()}
     # Of equal sizes, the first language is the commonest.

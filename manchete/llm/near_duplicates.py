@@ -101,7 +101,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = [words.shingles(hashes.of(text)) for text in words.text_bytes(group.column("text"))]
         left, right = np.flatnonzero(probe), np.flatnonzero(~probe)
         sizes = np.array([len(x) for x in sets])
-        shared = shared_counts([sets[i] for i in left], [sets[i] for i in right])
+        # Whole numbers: at the threshold, the products of large sets would be rounded.
+        shared = shared_counts([sets[i] for i in left], [sets[i] for i in right]).astype(np.int64)
         union = sizes[left][:, None] + sizes[right][None, :] - shared
         x, y = np.nonzero((100 * shared >= SIMILARITY_PERCENT * union) & (ids[left][:, None] != ids[right][None, :]))
         ids, places = np.unique(ids, return_inverse=True)

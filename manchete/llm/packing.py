@@ -7,6 +7,7 @@ range-sorted documents form one stream per task, which is cut into sequences.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manchete.llm.storage import prepare, store
-from manchete.llm.token_ids import byte_level_encoder
+from manchete.llm.token_ids import byte_level_encoder, token_ids
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
 
 _BUCKETS, _AXES, _BITS = 1024, 3, 16
 _PROJECTION = np.random.default_rng(7).standard_normal((_BUCKETS, _AXES))
+_LONG_BLANK = 50_000
+_BLANKS = re.compile(r"\s{%d}" % _LONG_BLANK)
 #: Half the width of the projected space; documents beyond it lie on its border.
 _REACH = 4.0
 
@@ -66,11 +69,14 @@ def _encode(tokenizer: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer)
         kind = np.uint16 if encoder.max_token_value < 1 << 16 else np.uint32
+
+        def ids(text: str) -> np.ndarray:
+            # The quick encoder fails on very long white space.
+            long = len(text) >= _LONG_BLANK and _BLANKS.search(text)
+            return token_ids(tokenizer).whole(text) if long else encoder.encode_to_numpy(text, allowed_special="all")
+
         for batch in batches:
-            documents = [
-                np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype(kind)
-                for text in batch.column("text").to_pylist()
-            ]
+            documents = [np.append(ids(text or ""), END_ID).astype(kind) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(curve_keys(documents)), pa.array([x.tobytes() for x in documents], pa.binary()),
                  pa.array([x.itemsize for x in documents], pa.int32())],

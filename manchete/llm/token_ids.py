@@ -97,6 +97,10 @@ class TokenIds(dict):
         found = [next(slow if x else quick) for x in rare.to_pylist()]
         return np.concatenate([np.zeros(0, "<u4"), *found]), np.cumsum([0, *map(len, found)])
 
+    def whole(self, text: str) -> np.ndarray:
+        """The ids of one text, encoded in one piece."""
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
     def _by_parts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, bounds = _parts(texts)
         distinct = parts.dictionary_encode()
