@@ -37,6 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources meet their target weights."""
     sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    # Written, so that the passes over the sizes don't count the words again.
+    sized = store(sized, "sized-documents")
     plan = mixing.plan_mix(sized.select("doc_id", "source", "size"))
     mixed = mixing.add_copies(sized, plan).where("copies > 0")
     return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
