@@ -349,7 +349,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     """
     spark = prepare(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
-    parts = shuffle_partitions(spark)
+    # More parts than tasks at once keep each of them small.
+    parts = 2 * shuffle_partitions(spark)
     # What the blocks send is written once, by their receivers.
     model = store(by_group(docs.mapInArrow(_blocks(parts), _BLOCK_SQL), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
     first = _sum_totals(model)
