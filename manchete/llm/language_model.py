@@ -7,8 +7,8 @@ at once given everyone else, and the probabilities of several sweeps are average
 
 Documents are read in blocks.  A block sends each distinct pair of context and word once, with its
 count, to the part that owns the word, and gets the pair's probability back.  A context's words lie
-in many parts, so each part also owns a range of contexts: it adds up the customers and tables that
-all parts have there and tells each of them the sums.
+in many parts, so ranges of contexts have owners of their own, which add up the customers and tables
+that all parts have there and tell each of them the sums.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ BLOCK_TOKENS = 1_500_000
 SWEEPS, SAMPLES = 2, 3
 #: How readily a context and the shared restaurant open tables, however few words they hold.
 STRENGTH = 1.0
+#: Log probabilities travel as whole numbers of such units, in 16 bits.
+_SCORE_UNITS = 2048
+#: One part in so many also adds up contexts, so that the sums don't fall into ever more and smaller messages.
+_PARTS_PER_OWNER = 8
 
 #: No word holds a space.
 _START, _END = (xxhash.xxh3_64_intdigest(x) for x in (b"  ", b" "))
@@ -64,16 +68,21 @@ def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
     return np.append(starts, len(hashes))
 
 
+def _pairs(word: np.ndarray, lengths: np.ndarray, known: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct pairs, ordered by word, and the pair of each token; ``known`` stands for a document's start."""
+    before = np.append(known, word[:-1])
+    before[np.cumsum(lengths)[:-1]] = known
+    return np.unique(word * (known + 1) + before, return_inverse=True)
+
+
 def _summarise(block: int, parts: int, rows: list[tuple]) -> pa.RecordBatch:
-    """A block's distinct pairs, dealt to the parts that own their words, and its documents as pair numbers."""
+    """A block's distinct pairs, dealt to the parts that own their words, and its documents as word numbers."""
     doc_ids, learn, hashes = zip(*rows)
     lengths = np.array([len(x) for x in hashes])
     known, word = np.unique(np.concatenate(hashes), return_inverse=True)
     # The start of a document is numbered after all words.
     contexts = np.append(known, np.uint64(_START))
-    before = np.append(len(known), word[:-1])
-    before[np.cumsum(lengths)[:-1]] = len(known)
-    pairs, pair = np.unique(word * len(contexts) + before, return_inverse=True)
+    pairs, pair = _pairs(word, lengths, len(known))
     counts = np.bincount(pair[np.repeat(np.array(learn, bool), lengths)], minlength=len(pairs))
     per_word = np.bincount(pairs // len(contexts), minlength=len(known)).astype("<u4")
     context = pairs % len(contexts)
@@ -81,7 +90,7 @@ def _summarise(block: int, parts: int, rows: list[tuple]) -> pa.RecordBatch:
     ends = _ranges(known, parts)
     pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
     # The documents travel with the rest, in a group of their own.
-    out = [(-1 - block, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), _pack(pair), None, None, None)]
+    out = [(-1 - block, block, doc_ids, [not x for x in learn], lengths.astype("<u4").tobytes(), _pack(word), None, None, None)]
     for i in range(parts):
         w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
         if w.start < w.stop:
@@ -242,7 +251,7 @@ def _gather(parts: int):
                 "asked": _steps(asked), "asked_words": _steps(word), "asked_pairs": per_word.tobytes(),
             }
             part = Part([row])
-            rows = [row | {"totals": part.totals()}, *part.by_context(contexts, _ranges(contexts, parts))]
+            rows = [row | {"totals": part.totals()}, *part.by_context(contexts, _ranges(contexts, -(-parts // _PARTS_PER_OWNER)))]
             yield pa.RecordBatch.from_pylist(rows, schema=_MODEL)
 
     return gather
@@ -290,14 +299,14 @@ def _answers(restaurants: Restaurants):
             for _ in range(SAMPLES - 1):
                 restaurants.sweep(part, random)
                 chance += restaurants.predict(part)
-            scores = np.log10(chance / SAMPLES).astype("<f4")[_from_steps(row["asked"])]
+            scores = np.round(np.log10(chance / SAMPLES) * -_SCORE_UNITS).astype("<u2")[_from_steps(row["asked"])]
             known = part.word_count.astype("<u4")[_from_steps(row["asked_words"])]
             per_word = np.frombuffer(row["asked_pairs"], "<u4")
             ends = np.concatenate([[0], np.cumsum(row["sizes"])]).astype(int)
             pair_ends = np.concatenate([[0], np.cumsum(per_word, dtype=np.int64)])[ends]
             for i, block in enumerate(row["blocks"]):
                 w, p = slice(ends[i], ends[i + 1]), slice(pair_ends[i], pair_ends[i + 1])
-                out = (row["part"], block, None, None, known[w].tobytes(), per_word[w].tobytes(), scores[p].tobytes(), None, None)
+                out = (row["part"], block, None, None, known[w].tobytes(), None, scores[p].tobytes(), None, None)
                 yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(out, _BLOCK)], schema=_BLOCK)
 
     return answers
@@ -312,14 +321,15 @@ def _scores(tokens: int, vocabulary: int):
         for group in consecutive(batches, ["block"]):
             first, answers = group.slice(0, 1).to_pylist()[0], group.slice(1)
             joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-            lengths, pair = np.frombuffer(first["words"], "<u4").astype(np.int64), _unpack(first["pairs"])
-            known = np.repeat(joined("words", "<u4"), joined("pairs", "<u4"))[pair].astype(float)
+            lengths, word = np.frombuffer(first["words"], "<u4").astype(np.int64), _unpack(first["pairs"]).astype(np.int64)
+            known = joined("words", "<u4")
+            pair, known = _pairs(word, lengths, len(known))[1], known[word].astype(float)
             starts = np.cumsum(lengths) - lengths
             base = np.log10((known + 1) / (tokens + vocabulary + 1))
             columns = [
                 pa.array(first["doc_ids"], pa.int64()), pa.array(first["held_out"], pa.bool_()), pa.array(lengths),
                 pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)), pa.array(np.full(len(lengths), tokens)),
-                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(joined("contexts", "<f4")[pair].astype(float), starts)),
+                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(joined("contexts", "<u2")[pair] / -_SCORE_UNITS, starts)),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=[x.split()[0] for x in _SCORED.split(", ")])
 
