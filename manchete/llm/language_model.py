@@ -357,7 +357,8 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     probability under add-one smoothed word counts) and ``score`` (under this model).  A word that was
     never learned counts as one unknown word in both.  Repeated rows are learned as often.
     """
-    spark = prepare(docs.sparkSession)
+    # A part's row is as large as many documents.
+    spark = prepare(docs.sparkSession, 16)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     # More parts than tasks at once keep each of them small.
     parts = 2 * shuffle_partitions(spark)

@@ -14,9 +14,9 @@ from manchete.session import new_work_dir
 ROWS_PER_BATCH = 512
 
 
-def prepare(spark: SparkSession) -> SparkSession:
+def prepare(spark: SparkSession, rows: int = ROWS_PER_BATCH) -> SparkSession:
     """Keep the batches sent to Python tasks small, however long the documents are."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
     return spark
 
 
