@@ -90,6 +90,23 @@ def title_variant_collisions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each article's body in the order seen: a stretch of sightings with the same body."""
+    rows = bronze(spark, folder).dropna(subset=ARTICLE_KEY).select(*ARTICLE_KEY, "id", "conteudo_completo")
+    by_id, by_version = (Window.partitionBy(*ARTICLE_KEY).orderBy(c) for c in ("id", "version"))
+    # A struct tells a missing body from no earlier sighting.
+    before = F.lag(F.struct("conteudo_completo")).over(by_id)
+    changed = before.isNull() | ~before["conteudo_completo"].eqNullSafe(F.col("conteudo_completo"))
+    versions = rows.withColumn("changed", changed).withColumn("version", F.sum(F.col("changed").cast("int")).over(by_id))
+    found = versions.groupBy(*ARTICLE_KEY, "version").agg(
+        F.min_by("conteudo_completo", "id").alias("conteudo_completo"), F.min("id").alias("first_id"), F.count(F.lit(1)).alias("sightings")
+    )
+    return found.select(
+        *ARTICLE_KEY, F.col("version").cast("int"), "conteudo_completo", "first_id", "sightings",
+        F.lead("first_id").over(by_version).alias("replaced_by_id"),
+    )
+
+
 def daily_articles_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct articles per publication day and publisher."""
     s = silver(spark, folder).where(F.col("data_publicacao").isNotNull())
@@ -204,19 +221,13 @@ def approx_body_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_publishers(spark: SparkSession, folder: str, share: float = HEAVY_SHARE) -> DataFrame:
-    """Publishers with at least ``share`` of bronze rows, and their row counts.
+    """Publishers with at least ``share`` of bronze rows, and their row counts, from one scan.
 
-    A partial count per publisher per task and one merge: memory is one counter
-    per distinct publisher, and the counts are exact, so no publisher below the
-    share can slip in.  The total comes from the same scan.
+    A partial count per publisher per task and one merge: memory is one counter per distinct publisher,
+    and the counts are exact, so no publisher below the share can slip in.
     """
-    b = bronze(spark, folder).select("fonte")
-    counts = b.groupBy("fonte").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows").alias("total")).withColumn("__k", F.lit(1))
-    return (
-        counts.where(F.col("fonte").isNotNull())
-        .withColumn("__k", F.lit(1))
-        .join(F.broadcast(total), "__k")
-        .where(F.col("est_rows") >= F.col("total") * share)
-        .select("fonte", "est_rows")
-    )
+    counts = bronze(spark, folder).groupBy("fonte").agg(F.count(F.lit(1)).alias("est_rows"))
+    # One narrow row per publisher.
+    total = F.sum("est_rows").over(Window.partitionBy(F.lit(0)))
+    heavy = counts.withColumn("total", total).where(F.col("fonte").isNotNull() & (F.col("est_rows") >= F.col("total") * share))
+    return heavy.select("fonte", "est_rows")

@@ -104,3 +104,19 @@ first_run_silver AS (
 )"""
 
 SILVER_INCREMENTAL_NULL_SAFE_SQL = f"WITH {FIRST_RUN_SILVER_CTE} SELECT * FROM first_run_silver"
+
+ARTICLE_HISTORY_SQL = """WITH marked AS (
+  SELECT titulo, data_publicacao, id, conteudo_completo,
+         CASE WHEN row_number() OVER w = 1 OR conteudo_completo IS DISTINCT FROM lag(conteudo_completo) OVER w THEN 1 ELSE 0 END AS changed
+  FROM news_bronze WHERE titulo IS NOT NULL AND data_publicacao IS NOT NULL
+  WINDOW w AS (PARTITION BY titulo, data_publicacao ORDER BY id)
+), numbered AS (
+  SELECT *, sum(changed) OVER (PARTITION BY titulo, data_publicacao ORDER BY id) AS version FROM marked
+), versions AS (
+  SELECT titulo, data_publicacao, version, arg_min(struct_pack(body := conteudo_completo), id).body AS conteudo_completo,
+         min(id) AS first_id, count(*) AS sightings
+  FROM numbered GROUP BY titulo, data_publicacao, version
+)
+SELECT titulo, data_publicacao, version::INT AS version, conteudo_completo, first_id, sightings,
+       lead(first_id) OVER (PARTITION BY titulo, data_publicacao ORDER BY version) AS replaced_by_id
+FROM versions"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from manchete.operators import dedup, digest, gold, terms
 from manchete.schemas import ARTICLE_COLUMNS
 from manchete.session import configure, new_work_dir, read_table
+from manchete.sources import catalog
 from manchete.sources.tables import LayerStore
 
 
@@ -97,3 +98,18 @@ def latest_news_digest(spark: SparkSession, folder: str) -> DataFrame:
 def latest_news_digest_escaped(spark: SparkSession, folder: str) -> DataFrame:
     """The digest with Markdown characters in titles and links escaped; one row."""
     return digest.digest_text(silver(spark, folder), escape=True)
+
+
+def sql_layer_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the layers as named tables for SQL users, load them where they are empty, and profile their columns.
+
+    The tables' files lie under ``root``, by default a fresh folder.
+    """
+    b = bronze(spark, folder)
+    catalog.create_tables(spark, root or new_work_dir(spark, "tables"))
+    catalog.load_once(spark, "bronze.noticias_ai", b)
+    catalog.load_once(spark, "silver.noticias_ai", dedup.silver_from_bronze(spark.table("bronze.noticias_ai")))
+    stored = spark.table("silver.noticias_ai")
+    catalog.load_once(spark, "gold.metricas", gold.count_by_source(stored))
+    catalog.load_once(spark, "gold.termos", gold.count_by_term(stored, term_rules(spark, folder)))
+    return catalog.profile(spark)
