@@ -26,7 +26,7 @@ from manchete.llm import words
 from manchete.llm.groups import by_group, consecutive
 from manchete.llm.storage import prepare, shuffle_partitions, store
 
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 SWEEPS, SAMPLES = 2, 3
 #: How readily a context and the shared restaurant open tables, however few words they hold.
 STRENGTH = 1.0
