@@ -33,7 +33,7 @@ STRENGTH = 1.0
 #: Log probabilities travel as whole numbers of such units, in 16 bits.
 _SCORE_UNITS = 2048
 #: One part in so many also adds up contexts, so that the sums don't fall into ever more and smaller messages.
-_PARTS_PER_OWNER = 8
+_PARTS_PER_OWNER = 4
 
 #: No word holds a space.
 _START, _END = (xxhash.xxh3_64_intdigest(x) for x in (b"  ", b" "))
