@@ -34,6 +34,9 @@ def consecutive(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
             kept.append(batch.slice(start, end - start))
     if kept:
         yield pa.Table.from_batches(kept)
+    # Python workers live on, and would keep the memory of the largest batches.
+    kept = []
+    pa.default_memory_pool().release_unused()
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
