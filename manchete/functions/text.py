@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import unicodedata
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column
@@ -28,12 +27,6 @@ def contains_keyword(c: Column, keyword: str) -> Column:
     return c.contains(F.lit(keyword))
 
 
-def filter_any_keyword(c: Column, keywords: list[str]) -> Column:
-    """True when the lowercased text holds any keyword; NULL text gives NULL."""
-    low = lowercase(c)
-    return reduce(lambda a, b: a | b, [contains_keyword(low, k) for k in keywords])
-
-
 def tokens(c: Column) -> Column:
     """Array of tokens of the lowercased text."""
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)

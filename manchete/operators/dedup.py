@@ -1,4 +1,4 @@
-"""Keep-first deduplication of bronze into silver, the silver anti join and the key audit.
+"""Keep-first deduplication of bronze into silver, and the key audit.
 
 Silver holds, per key (titulo, data_publicacao), the whole bronze row with the
 smallest id.  ``row_number`` over the key with ``rn = 1`` lets Catalyst add a
@@ -9,9 +9,8 @@ row per map task across the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from manchete.schemas import ARTICLE_COLUMNS, ARTICLE_KEY
@@ -38,36 +37,6 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
     return dedup_keep_first(bronze.select("id", *ARTICLE_COLUMNS))
 
 
-def key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], nulls_equal: bool) -> Column:
-    """Join condition on ``keys``; a NULL part matches only when ``nulls_equal``."""
-    parts = [
-        left[k].eqNullSafe(right[k]) if nulls_equal else left[k] == right[k] for k in keys
-    ]
-    return reduce(lambda a, b: a & b, parts)
-
-
-def new_rows_anti_join(
-    candidates: DataFrame,
-    target: DataFrame,
-    keys: Sequence[str] = tuple(ARTICLE_KEY),
-    nulls_equal: bool = False,
-) -> DataFrame:
-    """Candidates whose key is not stored in ``target`` yet.
-
-    With ``nulls_equal=False`` a key with a NULL part never matches, as a unique
-    index treats NULLs as distinct.  The target side is reduced to its distinct
-    keys first, so the shuffle carries two narrow columns.
-    """
-    stored = target.select(*keys).distinct()
-    if not nulls_equal:
-        return candidates.join(stored, list(keys), "left_anti")
-    aliased = stored.select(*[F.col(k).alias(f"__t_{k}") for k in keys])
-    cond = reduce(
-        lambda a, b: a & b, [candidates[k].eqNullSafe(aliased[f"__t_{k}"]) for k in keys]
-    )
-    return candidates.join(aliased, cond, "left_anti")
-
-
 def unique_key_violations(rows: DataFrame, keys: Sequence[str] = tuple(ARTICLE_KEY)) -> DataFrame:
     """Non-NULL keys that occur more than once, with their count ``n``.
 
