@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,13 +10,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def releasing(function):
+    """``function`` over the batches of a task, which then returns the memory that it has freed.
+
+    Python workers live on between tasks, and would keep it.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        # Only the GNU C library has this call, and needs it.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+    return run
+
+
 def by_group(rows: DataFrame, keys: list[str], function, schema: str, order: tuple[str, ...] = ()) -> DataFrame:
     """Bring equal ``keys`` (integer columns) together, sorted by ``order``, and apply ``function`` to the tasks' batches.
 
     Cheaper than one call per group where most groups hold a few rows: ``function`` walks
     over its task's groups with :func:`consecutive`.
     """
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(function, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(releasing(function), schema)
 
 
 def consecutive(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -34,9 +52,6 @@ def consecutive(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
             kept.append(batch.slice(start, end - start))
     if kept:
         yield pa.Table.from_batches(kept)
-    # Python workers live on, and would keep the memory of the largest batches.
-    kept = []
-    pa.default_memory_pool().release_unused()
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

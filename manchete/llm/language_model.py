@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manchete.llm import words
-from manchete.llm.groups import by_group, consecutive
+from manchete.llm.groups import by_group, consecutive, releasing
 from manchete.llm.storage import prepare, shuffle_partitions, store
 
 BLOCK_TOKENS = 1_000_000
@@ -363,7 +363,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     # More parts than tasks at once keep each of them small.
     parts = 2 * shuffle_partitions(spark)
     # What the blocks send is written once, by their receivers.
-    model = store(by_group(docs.mapInArrow(_blocks(parts), _BLOCK_SQL), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
+    model = store(by_group(docs.mapInArrow(releasing(_blocks(parts)), _BLOCK_SQL), ["part"], _gather(parts), _MODEL_SQL, ("block",)), "model")
     first = _sum_totals(model)
     if not first:
         return spark.createDataFrame([], _SCORED)
