@@ -72,8 +72,7 @@ def keyword_matches(
 
     ``keywords`` is one row per distinct normalized, non-empty keyword.  Up to
     ``MAX_INLINE_KEYWORDS`` of them are matched inside codegen as a literal
-    array; a larger set is matched exactly by a distributed substring join,
-    for which ``keep[0]`` must identify the article rows.
+    array; a larger set is matched exactly by an automaton, for which ``keep[0]`` must identify the article rows.
     """
     head = [r.keyword for r in keywords.limit(MAX_INLINE_KEYWORDS + 1).collect()]
     low = F.lower(F.col(column))

@@ -1,52 +1,71 @@
-"""Exact substring matching of many texts against many patterns, as a distributed join.
-
-For pattern sets too large to inline as literals, every pattern is keyed by
-its anchor, its first ``min(len, ANCHOR)`` characters, and every text emits its
-distinct substrings of the anchor lengths present (at most ``ANCHOR`` of
-them), one row each.  An equi-join on ``(length, anchor)`` yields candidate
-pairs, and ``contains`` keeps the true matches.  Nothing is collected or
-broadcast: the pattern side is shuffled like any join input, and a hot anchor
-is a skewed join key that adaptive execution splits.  Long anchors keep the
-candidates per text few, since distinct patterns rarely share their first
-``ANCHOR`` characters.
+"""Exact substring matching of many texts against many patterns, in one pass over each text.
+
+The patterns become an Aho-Corasick automaton, which finds all of them at once however many there are.
+Texts are dealt into parts, and every part gets a copy of the patterns ahead of its texts, so a task
+builds the automaton from the rows it receives and then streams its texts through.  Nothing is
+collected or broadcast.  Pattern sets too large for one automaton are cut into slices of bounded
+size, and each text meets every slice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-ANCHOR = 8
+#: Characters of the patterns in one automaton, which takes up to about 100 bytes for each.
+AUTOMATON_CHARACTERS = 1_000_000
 
 
-def _anchor_lengths(patterns: DataFrame, pattern: str) -> list[int]:
-    """Distinct anchor lengths among the patterns: at most ``ANCHOR`` small integers."""
-    rows = patterns.select(F.least(F.length(pattern), F.lit(ANCHOR)).alias("n")).distinct().collect()
-    return sorted(r.n for r in rows if r.n)
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The patterns in each text; rows come sorted by part and slice, patterns before texts."""
+    automaton, group, ready = ahocorasick.Automaton(), None, False
+    for batch in batches:
+        rows, found = [], []
+        columns = (batch.column(name).to_pylist() for name in ("part", "slice", "is_text", "body"))
+        for row, (part, piece, is_text, body) in enumerate(zip(*columns)):
+            if group != (part, piece):
+                automaton, group, ready = ahocorasick.Automaton(), (part, piece), False
+            if not is_text:
+                automaton.add_word(body, body)
+            elif len(automaton):
+                if not ready:
+                    automaton.make_automaton()
+                    ready = True
+                hits = {pattern for _, pattern in automaton.iter(body)}
+                rows += [row] * len(hits)
+                found += hits
+        keys = batch.column("key").take(pa.array(rows, pa.int64()))
+        yield pa.RecordBatch.from_arrays([keys, pa.array(found, pa.string())], names=["key", "pattern"])
 
 
-def substring_matches(texts: DataFrame, key: str, text: str, patterns: DataFrame, pattern: str) -> DataFrame:
+def substring_matches(
+    texts: DataFrame, key: str, text: str, patterns: DataFrame, pattern: str, characters: int = AUTOMATON_CHARACTERS
+) -> DataFrame:
     """Distinct ``(key, pattern)`` where the text holds the non-empty pattern as a substring.
 
     Matching is exact and case-sensitive; lowercase both sides first for a
-    case-folded match.  Empty patterns are left to the caller (they match
-    every text).
+    case-folded match.  Null texts hold nothing.  Empty patterns are left to the
+    caller (they match every text).  ``characters`` bounds the patterns in one automaton.
     """
-    pats = patterns.where(F.length(pattern) > 0).select(
-        F.col(pattern).alias("__p"),
-        F.least(F.length(pattern), F.lit(ANCHOR)).alias("__n"),
+    wanted = patterns.where(F.length(pattern) > 0).select(F.col(pattern).alias("body")).distinct()
+    total = wanted.agg(F.sum(F.length("body"))).first()[0] or 0
+    slices = max(1, -(-total // characters))
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    key_type = texts.schema[key].dataType
+    ahead = wanted.select(
+        every(parts).alias("part"), F.pmod(F.xxhash64("body"), F.lit(slices)).cast("int").alias("slice"),
+        F.lit(False).alias("is_text"), F.lit(None).cast(key_type).alias("key"), "body",
+    )
+    bodies = texts.where(F.col(text).isNotNull()).select(
+        F.pmod(F.xxhash64(key, text), F.lit(parts)).cast("int").alias("part"), every(slices).alias("slice"),
+        F.lit(True).alias("is_text"), F.col(key).alias("key"), F.col(text).alias("body"),
     )
-    pats = pats.withColumn("__a", F.substr(F.col("__p"), F.lit(1), F.col("__n")))
-    body = texts.select(F.col(key).alias("__k"), F.col(text).alias("__t")).where(F.col("__t").isNotNull())
-    grams = None
-    for n in _anchor_lengths(patterns.where(F.length(pattern) > 0), pattern):
-        starts = F.when(
-            F.length("__t") >= n, F.sequence(F.lit(1), F.length("__t") - n + 1)
-        ).otherwise(F.array().cast("array<int>"))
-        subs = F.array_distinct(F.transform(starts, lambda i: F.substr(F.col("__t"), i, F.lit(n))))
-        part = body.select("__k", "__t", F.lit(n).alias("__n"), F.explode(subs).alias("__a"))
-        grams = part if grams is None else grams.unionByName(part)
-    if grams is None:
-        return texts.sparkSession.createDataFrame([], f"{key} {texts.schema[key].dataType.simpleString()}, {pattern} string")
-    hits = grams.join(pats, ["__n", "__a"]).where(F.col("__t").contains(F.col("__p")))
-    return hits.select(F.col("__k").alias(key), F.col("__p").alias(pattern)).distinct()
+    rows = ahead.unionAll(bodies).repartition(parts, "part").sortWithinPartitions("part", "slice", "is_text")
+    pairs = rows.mapInArrow(_scan, StructType([StructField("key", key_type), StructField("pattern", StringType())]))
+    return pairs.distinct().select(F.col("key").alias(key), F.col("pattern").alias(pattern))

@@ -2,10 +2,9 @@
 
 Rules are an ordered table ``(rule_order, keyword, label)``.  A small rule set
 (the usual case: four rules) becomes one ``CASE WHEN`` chain evaluated inside
-whole-stage codegen.  A large rule set is matched exactly with a distributed
-substring join (substring rules) or an equi-join on tokens (whole-word rules),
-so neither path caps the number of rules or passes the rules through the
-driver.
+whole-stage codegen.  A large rule set is matched exactly by one automaton over
+all keywords (substring rules) or an equi-join on tokens (whole-word rules), so
+neither path caps the number of rules or passes the rules through the driver.
 """
 
 from __future__ import annotations
@@ -71,8 +70,8 @@ def classify_first_match(
 ) -> DataFrame:
     """Add ``out``: the first matching rule's label for ``column`` (NULL if none).
 
-    Few rules compile into one CASE WHEN.  Many rules are matched exactly by a
-    distributed substring join (``id_col`` must identify rows), and the
+    Few rules compile into one CASE WHEN.  Many rules are matched exactly by an
+    automaton (``id_col`` must identify rows), and the
     smallest ``rule_order`` per row wins; an empty keyword matches every
     non-null title.
     """
