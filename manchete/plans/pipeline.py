@@ -254,15 +254,20 @@ def deliver_outbox(store: LayerStore, send, runs: DataFrame | None = None, paral
     store.log_deliveries(transport.deliver(outbox.join(sent, ["run_id", "chat_id"], "left_anti"), send, parallelism))
 
 
-def ask_service(store: LayerStore, requests: DataFrame, get, label: str, parallelism: int = 8) -> DataFrame:
-    """The answers to these requests; with a label that the store holds already, nothing is asked again."""
+def keep_answers(store: LayerStore, answers: DataFrame, label: str) -> DataFrame:
+    """``answers`` as the store keeps them; with a label that it holds already, nothing is asked again."""
     if not store.holds(label):
         version = store.new_version()
-        store.write(transport.fetch(requests, get, parallelism), "answers", version)
+        store.write(answers, "answers", version)
         store.commit(version, stays=True, label=label)
     return store.labelled("answers", label)
 
 
+def ask_service(store: LayerStore, requests: DataFrame, get, label: str, parallelism: int = 8) -> DataFrame:
+    """The answers to these requests, kept under ``label``."""
+    return keep_answers(store, transport.fetch(requests, get, parallelism), label)
+
+
 def fetch_requests(spark: SparkSession, requests: DataFrame, get, landing: str, parallelism: int = 8) -> DataFrame:
     """Call the search service for every request and land the raw responses under ``landing``.
 
