@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from manchete.plans import feed, pipeline, runs
 from manchete.plans.layers import term_rules
 from manchete.plans.runs import null_safe_silver
-from manchete.session import configure, read_table
+from manchete.session import configure, new_work_dir, read_table
 from manchete.sources.tables import LayerStore
 
 
@@ -92,3 +92,15 @@ def test_withdrawn_run_leaves_what_the_other_runs_bring(spark, request, name):
     gone = min(sizes, key=lambda r: (-r["count"], r.run_id)).run_id
     found, want = runs.withdraw_largest_run(spark, folder), null_safe_silver(bronze.where(F.col("run_id") != gone))
     assert found.exceptAll(want.select(found.columns)).isEmpty() and found.count() == want.count()
+
+
+def test_changes_are_found_among_replaced_rows_only(spark):
+    store = LayerStore(spark, new_work_dir(spark, "changes"))
+    rows = lambda *found: spark.createDataFrame(list(found), "fonte string, qtd long, run_id long")
+    store.publish(gold_sources=rows(("A", 1, 1), ("B", 2, 2), ("B", 2, 2)))
+    before = store.last_version()
+    assert not store.changed_since("gold_sources", before)
+    store.publish(gold_sources=rows(("B", 2, 2), ("B", 2, 2)))
+    assert not store.changed_since("gold_sources", before)
+    store.publish(gold_sources=rows(("B", 2, 2)))
+    assert store.changed_since("gold_sources", before) and store.read("gold_sources").count() == 2
