@@ -121,23 +121,22 @@ def count_deltas(sight: DataFrame, group: Column) -> DataFrame:
 def count_snapshots(deltas: DataFrame, runs: DataFrame) -> DataFrame:
     """``(run_id, g, qtd)`` after every run, for each group value present in silver by then.
 
-    Each group value gets one row per run from its first event to the last
-    run; the running sums over those rows are partitioned by the group value,
-    so a window holds at most one row per run.
+    The running sums are taken over the changes alone.  Each change then gives the rows of
+    all runs up to the next one, so the many snapshot rows are neither sorted nor moved.
     """
-    last_t = runs.agg(F.max("t").alias("last_t"))
-    first = deltas.groupBy("g").agg(F.min("t").alias("t_first"))
+    order = Window.partitionBy("g").orderBy("t")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = deltas.select(
+        "g", "t", F.sum("dslope").over(so_far).alias("slope"), F.sum("dconst").over(so_far).alias("const"),
+        (F.lead("t").over(order) - 1).alias("until"), F.lit(1).alias("__k"),
+    )
     # last_t is one row; joined on a constant key it is broadcast, not shuffled.
-    grid = first.withColumn("__k", F.lit(1)).join(
-        F.broadcast(last_t.withColumn("__k", F.lit(1))), "__k"
-    ).select("g", F.explode(F.sequence("t_first", "last_t")).alias("t"))
-    w = Window.partitionBy("g").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = (
-        grid.join(deltas, ["g", "t"], "left")
-        .fillna(0, ["dslope", "dconst"])
-        .withColumn("qtd", F.sum("dslope").over(w) * F.col("t") + F.sum("dconst").over(w))
+    last_t = runs.agg(F.max("t").alias("last_t")).withColumn("__k", F.lit(1))
+    filled = spans.join(F.broadcast(last_t), "__k").select(
+        "g", "slope", "const", F.explode(F.sequence("t", F.coalesce("until", "last_t"))).alias("t")
     )
-    return filled.join(runs, "t").select("run_id", "g", "qtd")
+    # One narrow row per run.
+    return filled.join(F.broadcast(runs), "t").select("run_id", "g", (F.col("slope") * F.col("t") + F.col("const")).alias("qtd"))
 
 
 # Times are microseconds here: pandas has no dates beyond 2262.

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from manchete.operators import history
 from manchete.plans import runs
 
 HEADER = "🔔 *Últimas Notícias:*\n\n"
@@ -84,3 +85,13 @@ def test_gold_term_snapshots(spark, odd, expected):
 def test_digest_history(spark, odd, expected):
     got = runs.digest_history_by_run(spark, odd).collect()
     assert sorted(tuple(r) for r in got) == sorted(expected[3])
+
+
+def test_snapshot_rows_are_made_after_all_windows(spark):
+    """Runs times publishers soon outgrow the articles, so those rows may not be sorted; a plan lists its last step first."""
+    runs = spark.createDataFrame([(10 * t, t) for t in range(5)], "run_id long, t long")
+    deltas = spark.createDataFrame([("A", 1, 0, 2, 1), ("A", 3, 1, -2, 1), ("B", 4, 0, 1, 1)], "g string, t long, dslope long, dconst long, events long")
+    snaps = history.count_snapshots(deltas, runs)
+    plan = snaps._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Window")
+    assert {tuple(r) for r in snaps.collect()} == {(10, "A", 2), (20, "A", 2), (30, "A", 3), (40, "A", 4), (40, "B", 1)}
