@@ -8,6 +8,8 @@ import datetime as dt
 import json
 import tempfile
 
+import pandas as pd
+
 from manchete.operators import ingest, transport
 from manchete.plans import pipeline
 from manchete.session import new_work_dir
@@ -77,3 +79,19 @@ def test_fetched_responses_land_and_ingest(spark):
     bronze = ingest.bronze_rows(ingest.number(ingest.elements(landed))).collect()
     assert sorted(r.titulo for r in bronze) == ["Notícia ia", "Notícia nuvem"]
     assert sorted(r.id for r in bronze) == [1, 2]
+
+
+def test_a_task_holds_few_fetched_bodies():
+    """The frames that a task passes on, seen by calling its function directly."""
+    found = []
+
+    class Requests:
+        def repartition(self, *_):
+            return self
+
+        def mapInPandas(self, responses, schema):
+            frame = pd.DataFrame({"request_id": range(1000), "run_id": 1})
+            found.extend(len(part) for part in responses(iter([frame])))
+
+    transport.fetch(Requests(), lambda request: (200, "a made-up body"))
+    assert sum(found) == 1000 and max(found) <= 100
