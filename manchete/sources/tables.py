@@ -6,7 +6,8 @@ either before or after a batch, and what an interrupted batch left behind is nev
 is taken again, or withdrawn, its commit also hides what earlier versions hold of that run, even if
 the new version has no rows.
 
-Files of many runs share a folder.  Silver is stored in buckets by article key, so that looking
+A batch's files share a folder, whatever runs it holds: their number follows from the amount of data,
+not from how far apart the runs' numbers lie.  Silver is stored in buckets by article key, so that looking
 up the keys of a batch does not move silver.  The delivery log is no layer: every attempt that is
 written there stays and counts at once.
 
@@ -61,7 +62,8 @@ TABLES: dict[str, StructType] = {
     "address_lists": schemas.ADDRESS_LISTS,
 }
 
-RUNS_PER_FOLDER = 1000
+#: Versions are numbered by the microsecond, so a folder has the files of one day.
+VERSIONS_PER_FOLDER = 24 * 60 * 60 * 1_000_000
 #: What a commit hides of a run: the rows of earlier takes, or whatever there is.
 TAKEN, EVERYTHING = "taken", "everything"
 
@@ -137,9 +139,9 @@ class LayerStore:
             tasks = -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets) * self.buckets
             out.withColumn("bucket_key", article_bucket_key()).repartition(tasks, "bucket_key").write.insertInto(name)
         else:
-            folder = F.floor(F.col("run_id") / RUNS_PER_FOLDER) if "run_id" in out.columns else F.lit(0).cast("long")
-            out = out.withColumn("folder", folder).hint("rebalance", "folder")
-            out.write.mode("append").partitionBy("folder").parquet(self.path(table))
+            spread = out.hint("rebalance", "run_id") if "run_id" in out.columns else out.hint("rebalance")
+            spread = spread.withColumn("folder", F.lit(version // VERSIONS_PER_FOLDER).cast("long"))
+            spread.write.mode("append").partitionBy("folder").parquet(self.path(table))
         return self.written(table, version)
 
     def written(self, table: str, version: int) -> DataFrame:

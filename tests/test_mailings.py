@@ -46,3 +46,13 @@ def test_mailings_are_counted_and_sent_as_messages(spark):
     assert store.delivery_log().count() == len(log.collect()) + len(RUNS) * PEOPLE - 2 + len(RUNS)
     sent = delivery.sent_by_run(store.messages_by_run(), store.in_outbox(outcomes.where("delivered")), log, store.delivery_log())
     assert {tuple(r) for r in sent.collect()} == {(r, PEOPLE, 2 if r == 1 else 0, PEOPLE - 2 if r == 1 else PEOPLE) for r in RUNS}
+
+
+def test_files_do_not_grow_with_the_distance_between_runs(spark):
+    """Made-up articles of runs whose numbers lie far apart."""
+    store = LayerStore(spark, new_work_dir(spark, "far-apart-test"))
+    rows = [(r, f"Notícia {r}", None, "u", "F", WHEN, "corpo", r * 5000) for r in range(1, 201)]
+    pipeline.take_bronze(store, spark.createDataFrame(rows, schemas.BRONZE), pipeline.Layers(every_run=True))
+    for table in ("bronze", "digests"):
+        assert store.read(table).count() == len(rows)
+        assert len(glob.glob(f"{store.path(table)}/**/*.parquet", recursive=True)) < 50
