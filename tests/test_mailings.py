@@ -48,6 +48,16 @@ def test_mailings_are_counted_and_sent_as_messages(spark):
     assert {tuple(r) for r in sent.collect()} == {(r, PEOPLE, 2 if r == 1 else 0, PEOPLE - 2 if r == 1 else PEOPLE) for r in RUNS}
 
 
+def test_the_log_of_mailings_does_not_grow_with_runs_times_recipients(spark):
+    store = _store(spark)
+    pipeline.deliver_outbox(store, lambda chat, text, mode: (403, "blocked") if chat == "c7" else (200, None))
+    stored = sum(pq.read_metadata(f).num_rows for f in glob.glob(f"{store.root}/*_log/*.parquet"))
+    assert stored < len(RUNS) * PEOPLE / 3
+    sent = {(r.run_id, r.chat_id, r.status_code, r.ok, r.error) for r in store.delivery_log().collect()}
+    assert sent == {(r, f"c{i}", *((403, False, "blocked") if i == 7 else (200, True, None))) for r in RUNS for i in range(PEOPLE)}
+    assert {tuple(r) for r in store.mailed_by_run().collect()} == {(r, PEOPLE - 1) for r in RUNS}
+
+
 def test_files_do_not_grow_with_the_distance_between_runs(spark):
     """Made-up articles of runs whose numbers lie far apart."""
     store = LayerStore(spark, new_work_dir(spark, "far-apart-test"))
