@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from manchete import schemas
 from manchete.operators import delivery, terms
@@ -66,3 +67,19 @@ def test_files_do_not_grow_with_the_distance_between_runs(spark):
     for table in ("bronze", "digests"):
         assert store.read(table).count() == len(rows)
         assert len(glob.glob(f"{store.path(table)}/**/*.parquet", recursive=True)) < 50
+
+
+def test_a_long_log_with_tiny_files_is_not_broadcast(spark):
+    """Made-up attempts for places beyond the address lists, so alike that Spark takes the log for a small table."""
+    store = _store(spark)
+    mailing = store.mailings().first()["mailing"]
+    same = {"mailing": mailing, "list": 0, "first": PEOPLE, "last": PEOPLE, "status_code": 200, "ok": True, "error": None, "attempted_at": WHEN}
+    log = spark.range(500_000).select((F.col("id") % len(RUNS) + 1).alias("run_id"), *[F.lit(v).alias(c) for c, v in same.items()])
+    store.log_mailings(log)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        pipeline.deliver_outbox(store, lambda chat, text, mode: (200, None))
+        assert {tuple(r) for r in store.mailed_by_run().collect()} == {(r, PEOPLE + 1) for r in RUNS}
+        assert store.delivery_log().count() == len(RUNS) * PEOPLE
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
